@@ -52,38 +52,51 @@ def arrival_buckets(df: DataFrame, arrival: Column, buckets: int | None = None,
     return bucketed.withColumn(out, F.col(out).cast("int")).drop("_arrival_key")
 
 
-def max_before(df: DataFrame, values: Mapping[str, Column], order: Sequence[str],
-               arrival: Column, buckets: int | None = None) -> DataFrame:
-    """For each row, the maximum of each value over all strictly earlier rows.
+def prefix_before(df: DataFrame, values: Mapping[str, Column], order: Sequence[Column | str],
+                  arrival: Column, buckets: int | None = None, how: str = "max") -> DataFrame:
+    """For each row, the maximum (or sum) of each value over all strictly earlier rows.
 
     ``order`` must be a total order of the rows (ties would make "earlier" ambiguous);
-    its first column must agree with ``arrival``, the numeric column used to cut
-    buckets. Adds one column per entry of ``values``; null where no earlier row has a
-    value.
+    ``arrival`` is a numeric column that never decreases along ``order`` and is used to
+    cut buckets. Adds one column per entry of ``values``. With ``how="max"`` a row with
+    no earlier value gets null; with ``how="sum"`` it gets 0.
     """
+    if how not in ("max", "sum"):
+        raise ValueError("how must be 'max' or 'sum'")
+    agg = F.max if how == "max" else F.sum
     staged = arrival_buckets(df, arrival, buckets, out="_bucket")
     for name, expr in values.items():
         staged = staged.withColumn("_v_" + name, expr)
 
     per_bucket = staged.groupBy("_bucket").agg(
-        *[F.max("_v_" + name).alias("_m_" + name) for name in values])
+        *[agg("_v_" + name).alias("_m_" + name) for name in values])
     # One row per bucket: a single ordered window over at most MAX_BUCKETS rows.
     before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
-        "_bucket", *[F.max("_m_" + name).over(before_bucket).alias("_c_" + name)
+        "_bucket", *[agg("_m_" + name).over(before_bucket).alias("_c_" + name)
                      for name in values])
 
     in_bucket = (Window.partitionBy("_bucket").orderBy(*order)
                  .rowsBetween(Window.unboundedPreceding, -1))
     within = staged.select(
-        "*", *[F.max("_v_" + name).over(in_bucket).alias("_w_" + name) for name in values])
+        "*", *[agg("_v_" + name).over(in_bucket).alias("_w_" + name) for name in values])
     joined = within.join(F.broadcast(carry), "_bucket", "left")
     for name in values:
-        joined = joined.withColumn(name, F.greatest(F.col("_c_" + name), F.col("_w_" + name)))
+        c, w = F.col("_c_" + name), F.col("_w_" + name)
+        if how == "max":
+            joined = joined.withColumn(name, F.greatest(c, w))
+        else:
+            joined = joined.withColumn(name, F.coalesce(c, F.lit(0)) + F.coalesce(w, F.lit(0)))
     drop = ["_bucket"] + [p + name for name in values for p in ("_v_", "_c_", "_w_")]
     return joined.drop(*drop)
 
 
+def max_before(df: DataFrame, values: Mapping[str, Column], order: Sequence[Column | str],
+               arrival: Column, buckets: int | None = None) -> DataFrame:
+    """For each row, the maximum of each value over all strictly earlier rows (or null)."""
+    return prefix_before(df, values, order, arrival, buckets, "max")
+
+
 def watermark_before(df: DataFrame, event_ms: str, order: Sequence[str], arrival: Column,
                      delay_ms: int, out: str = "watermark_ms",
                      buckets: int | None = None) -> DataFrame:

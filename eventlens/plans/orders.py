@@ -95,20 +95,21 @@ def order_detail_window_join(records: DataFrame, size_ms: int = JOIN_WINDOW_MS)
                         F.lit(1).cast("int").alias("one"), "window_start")
 
 
-def _both_feeds_valid(records: DataFrame) -> DataFrame:
+def _both_feeds_valid(records: DataFrame, extra=()) -> DataFrame:
     """Valid orders (with a string orderId) and details (string type and detail), merged."""
     orders = decoded_orders(records).where(
         F.col("reason").isNull() & F.col("order_id").isNotNull())
     details = decoded_details(records).where(
         F.col("reason").isNull() & F.col("order_type").isNotNull()
         & F.col("order_detail").isNotNull())
-    cols = ["topic", "partition", "offset", "timestamp", "id", "event_ms"]
+    cols = ["topic", "partition", "offset", "timestamp", "id", "event_ms", *extra]
     return (orders.select(*cols, F.lit(None).cast("string").alias("order_type"))
             .unionByName(details.select(*cols, "order_type")))
 
 
 def kept_by_join_watermark(merged: DataFrame, delay_ms: int = JOIN_DELAY_MS,
-                           size_ms: int = JOIN_WINDOW_MS, buckets: int | None = None) -> DataFrame:
+                           size_ms: int = JOIN_WINDOW_MS, buckets: int | None = None,
+                           arrival_order=ARRIVAL_BOTH) -> DataFrame:
     """Keep the records whose join window is still open when they arrive.
 
     Each topic's watermark is its largest earlier event time minus the delay; the join
@@ -119,7 +120,7 @@ def kept_by_join_watermark(merged: DataFrame, delay_ms: int = JOIN_DELAY_MS,
         merged,
         {"_max_orders": F.when(F.col("topic") == ORDERS, F.col("event_ms")),
          "_max_details": F.when(F.col("topic") == DETAILS, F.col("event_ms"))},
-        list(ARRIVAL_BOTH), _arrival_key(), buckets)
+        list(arrival_order), _arrival_key(), buckets)
     join_wm = F.least(F.col("_max_orders"), F.col("_max_details")) - F.lit(delay_ms)
     join_wm = F.when(F.col("_max_orders").isNotNull() & F.col("_max_details").isNotNull(),
                      join_wm)
@@ -154,14 +155,15 @@ def pair_counts(kept: DataFrame, join_ms: int = JOIN_WINDOW_MS,
 
 def order_type_counts(records: DataFrame, delay_ms: int = JOIN_DELAY_MS,
                       join_ms: int = JOIN_WINDOW_MS, count_ms: int = COUNT_WINDOW_MS,
-                      buckets: int | None = None) -> DataFrame:
+                      buckets: int | None = None, arrival_order=ARRIVAL_BOTH) -> DataFrame:
     """Join orders and details per id in 5 s windows, then count pairs per type and 10 s.
 
     The count window holds whole join windows, so no joined pair can be late for it:
     the second ("join late") output of the count is empty by construction.
     """
-    merged = _both_feeds_valid(records)
-    kept = kept_by_join_watermark(merged, delay_ms, join_ms, buckets)
+    extra = [c for c in arrival_order if c not in ARRIVAL_BOTH]
+    merged = _both_feeds_valid(records, extra)
+    kept = kept_by_join_watermark(merged, delay_ms, join_ms, buckets, arrival_order)
     return pair_counts(kept, join_ms, count_ms)
 
 
