@@ -14,7 +14,8 @@ from pyspark.sql.types import (DoubleType, LongType, StructField, StructType, Ti
 from eventlens.plans.iteration import countdown
 from eventlens.plans.sessions import session_sums
 from eventlens.plans.transactions import FLAG_EXPIRY_S, LARGE_AMOUNT, SMALL_AMOUNT
-from eventlens.streaming.runner import BatchTables, batch_has_end, marks_row
+from eventlens.sources.replay import END_COL
+from eventlens.streaming.runner import BatchTables, marks_row
 
 ALERT_SCHEMA = StructType([
     StructField("account_id", LongType()), StructField("txn_id", LongType()),
@@ -89,16 +90,13 @@ def sessions_batch(tables: BatchTables, gap_ms: int):
     sessions that no later row can reach, keep the rows of open sessions as state."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ended = batch_has_end(batch)
         marks = tables.read_marks(batch_id - 1, ["max_ms"])
-        rows = batch.where(~F.col("_end")).select("seq", "session_key", "ts_ms", "n")
+        rows = batch.where(~F.col(END_COL)).select("seq", "session_key", "ts_ms", "n")
         wm = marks["max_ms"]
         kept = rows if wm is None else rows.where(F.col("ts_ms") + F.lit(gap_ms) > F.lit(wm))
         pool = tables.read("open", batch_id - 1, SESSION_ROWS).unionByName(kept)
         sessions = session_sums(pool, gap_ms)
-        if ended:
-            closes = F.lit(True)
-        elif wm is None:
+        if wm is None:
             closes = F.lit(False)
         else:
             # Later kept rows have ts_ms > watermark - gap, so they cannot reach a
@@ -112,7 +110,7 @@ def sessions_batch(tables: BatchTables, gap_ms: int):
         tables.write(batch_id, {
             "out": sessions.where(closes),
             "open": open_rows,
-            "marks": marks_row(rows, marks, {"max_ms": F.col("ts_ms")}),
+            "marks": marks_row(batch, marks, {"max_ms": F.col("ts_ms")}),
         })
 
     return process
@@ -128,6 +126,6 @@ def countdown_batch(tables: BatchTables):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         seeds = batch.where(~F.col("_end")).select("seed_id", "v")
-        tables.write("out", batch_id, countdown(seeds))
+        tables.write(batch_id, {"out": countdown(seeds)})
 
     return process

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlens.sources.replay import END_COL, END_OF_TIME_MS
+
 
 class BatchTables:
     """Per-batch Parquet tables under one folder: outputs, open state and marks.
@@ -78,22 +80,17 @@ class BatchTables:
 def marks_row(batch: DataFrame, previous: dict, columns: dict) -> DataFrame:
     """One row of marks: each previous value raised to the batch's maximum of a column.
 
-    Computed inside the batch's write job, so the driver never waits for it.
+    An end-of-input marker row counts as the end of time. Computed inside the
+    batch's write job, so the driver never waits for it.
     """
+    def value(expr):
+        return F.when(F.col(END_COL), F.lit(END_OF_TIME_MS)).otherwise(expr)
+
     return batch.agg(*[
-        F.greatest(F.lit(previous.get(name)).cast("bigint"), F.max(expr).cast("bigint"))
+        F.greatest(F.lit(previous.get(name)).cast("bigint"), F.max(value(expr)).cast("bigint"))
         .alias(name) for name, expr in columns.items()])
 
 
-def later_max(a, b):
-    """The larger of two optional numbers."""
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return max(a, b)
-
-
 def run_foreach_batch(stream: DataFrame, process: Callable[[DataFrame, int], None],
                       checkpoint: str, stop_after_batches: int | None = None,
                       timeout_s: float = 3600.0) -> None:
@@ -125,11 +122,12 @@ def run_query(writer, stop_after_batches: int | None = None, timeout_s: float =
             break
         if not query.isActive:
             break
+        status = query.status
+        if (progress is not None and not status["isDataAvailable"]
+                and not status["isTriggerActive"]):
+            # Fewer slices than requested: everything is consumed already.
+            break
         time.sleep(0.05)
     query.stop()
     return query
 
-
-def batch_has_end(batch: DataFrame) -> bool:
-    """True when the batch holds the end-of-input marker row."""
-    return batch.where(F.col("_end")).limit(1).count() > 0
