@@ -16,7 +16,7 @@ from eventlens.functions.json import DETAIL_FIELDS, ORDER_FIELDS, decode_message
 from eventlens.operators.watermark import max_before, watermark_before
 from eventlens.operators.windows import (LATE_ACCEPTED, ON_TIME, TOO_LATE, lateness_status,
                                          window_join, window_start_ms)
-from eventlens.sinks.tables import split_quarantine, write_labelled
+from eventlens.sinks.tables import materialize, split_quarantine, write_labelled
 from eventlens.session import scratch_path
 from eventlens.sources.topics import read_topics
 from eventlens.tables import table_path
@@ -162,7 +162,8 @@ def order_type_counts(records: DataFrame, delay_ms: int = JOIN_DELAY_MS,
     the second ("join late") output of the count is empty by construction.
     """
     extra = [c for c in arrival_order if c not in ARRIVAL_BOTH]
-    merged = _both_feeds_valid(records, extra)
+    # Decode once: the watermark reads the valid records in three passes.
+    merged = materialize(_both_feeds_valid(records, extra), "order-feeds")
     kept = kept_by_join_watermark(merged, delay_ms, join_ms, buckets, arrival_order)
     return pair_counts(kept, join_ms, count_ms)
 
@@ -336,9 +337,10 @@ def feed_late_audit(records: DataFrame, delay_ms: int = JOIN_DELAY_MS,
     pass: a per-topic maximum is carried as two columns over the merged arrival order.
     """
     base = ["topic", "partition", "offset", "timestamp", "id", "create_time", "event_ms"]
-    merged = (decoded_orders(records).where(F.col("reason").isNull()).select(*base)
-              .unionByName(decoded_details(records).where(F.col("reason").isNull())
-                           .select(*base)))
+    merged = materialize(
+        decoded_orders(records).where(F.col("reason").isNull()).select(*base)
+        .unionByName(decoded_details(records).where(F.col("reason").isNull()).select(*base)),
+        "audit-feeds")
     with_max = max_before(
         merged,
         {"_max_orders": F.when(F.col("topic") == ORDERS, F.col("event_ms")),
