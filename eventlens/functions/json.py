@@ -51,10 +51,21 @@ def json_type(node: Column) -> Column:
     return F.schema_of_variant(node)
 
 
-def is_object(tree: Column) -> Column:
+def is_object(tree: Column, text: Column | None = None) -> Column:
+    """True when the JSON tree is an object.
+
+    With the text at hand the check is its first non-blank character, which is cheap;
+    otherwise the tree's type name is inspected.
+    """
+    if text is not None:
+        return tree.isNotNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
     return F.coalesce(json_type(tree).startswith("OBJECT"), F.lit(False))
 
 
+def _is_text_kind(kind: Column) -> Column:
+    return (kind == "STRING") | kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
+
+
 def string_field(tree: Column, name: str) -> Column:
     """A top-level field's text if it is a JSON string, else null."""
     node = field(tree, name)
@@ -64,14 +75,38 @@ def string_field(tree: Column, name: str) -> Column:
 def text_field(tree: Column, name: str) -> Column:
     """A field as text: a string as is, a number as its decimal text, else null."""
     node = field(tree, name)
-    kind = json_type(node)
-    is_text = (kind == "STRING") | kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
-    return F.when(is_text, F.try_variant_get(node, "$", "string"))
+    return F.when(_is_text_kind(json_type(node)), F.try_variant_get(node, "$", "string"))
 
 
 def field_names(text: Column, tree: Column) -> Column:
     """All top-level names of a JSON object, sorted by code point; null otherwise."""
-    return F.when(is_object(tree), F.sort_array(F.json_object_keys(text)))
+    return F.when(is_object(tree, text), F.sort_array(F.json_object_keys(text)))
+
+
+def with_fields(df: DataFrame, tree: str, names) -> DataFrame:
+    """Add ``_node_<name>`` (the field as VARIANT) and ``_kind_<name>`` (its JSON type).
+
+    Each node and type is computed once per record in its own projection, so the
+    typed picks below never walk the tree again.
+    """
+    df = df.select("*", *[field(F.col(tree), n).alias("_node_" + n) for n in names])
+    return df.select("*", *[json_type(F.col("_node_" + n)).alias("_kind_" + n) for n in names])
+
+
+def picked_text(name: str) -> Column:
+    """After :func:`with_fields`: a string or number field as text, else null."""
+    return F.when(_is_text_kind(F.col("_kind_" + name)),
+                  F.try_variant_get(F.col("_node_" + name), "$", "string"))
+
+
+def picked_string(name: str) -> Column:
+    """After :func:`with_fields`: a string field, else null."""
+    return F.when(F.col("_kind_" + name) == "STRING",
+                  F.try_variant_get(F.col("_node_" + name), "$", "string"))
+
+
+def drop_fields(df: DataFrame, names) -> DataFrame:
+    return df.drop(*[p + n for n in names for p in ("_node_", "_kind_")])
 
 
 def decode_messages(records: DataFrame, fields=DETAIL_FIELDS,
@@ -83,27 +118,26 @@ def decode_messages(records: DataFrame, fields=DETAIL_FIELDS,
     other field in ``fields`` (snake case; null unless a JSON string) and ``reason``,
     null for a valid record. A valid record holds a JSON object with an id that is a
     string or number and a createTime that is a real local time. The JSON tree is
-    parsed once per record.
+    parsed once per record and each field is looked up once.
     """
-    tree = "_tree"
-    df = records.withColumn(tree, parse_tree(value_text(F.col("value"))))
-    t = F.col(tree)
-    create_type = json_type(field(t, "createTime"))
-    df = (df
-          .withColumn("id", text_field(t, "id"))
-          .withColumn("create_time", string_field(t, "createTime"))
-          .withColumn("_create_is_string", F.coalesce(create_type == "STRING", F.lit(False))))
-    for name in fields:
-        if name in ("id", "createTime"):
-            continue
-        df = df.withColumn(snake(name), string_field(t, name))
+    names = list(dict.fromkeys(["id", "createTime", *fields]))
+    df = records.withColumn("_text", value_text(F.col("value")))
+    df = df.withColumn("_tree", parse_tree(F.col("_text")))
+    df = with_fields(df, "_tree", names)
+    cols = [picked_text("id").alias("id"), picked_string("createTime").alias("create_time"),
+            F.coalesce(F.col("_kind_createTime") == "STRING", F.lit(False))
+            .alias("_create_is_string"),
+            is_object(F.col("_tree"), F.col("_text")).alias("_is_object")]
+    cols += [picked_string(n).alias(snake(n)) for n in names if n not in ("id", "createTime")]
+    df = drop_fields(df.select("*", *cols), names)
     df = df.withColumn("event_time", parse_local_time(F.col("create_time"), offset))
     reason = (F.when(F.col("value").isNull(), F.lit(REASON_NULL_VALUE))
-              .when(~is_object(t), F.lit(REASON_NOT_OBJECT))
+              .when(~F.col("_is_object"), F.lit(REASON_NOT_OBJECT))
               .when(F.col("id").isNull(), F.lit(REASON_BAD_ID))
               .when(~F.col("_create_is_string"), F.lit(REASON_BAD_TIME_TYPE))
               .when(F.col("event_time").isNull(), F.lit(REASON_BAD_TIME)))
-    return df.withColumn("reason", reason).drop(tree, "_create_is_string")
+    return (df.withColumn("reason", reason)
+            .drop("_text", "_tree", "_create_is_string", "_is_object"))
 
 
 def snake(name: str) -> str:

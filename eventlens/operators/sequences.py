@@ -45,7 +45,8 @@ def with_halo(df: DataFrame, time_units: Column, bucket: int, horizon: int,
 
 
 def lag_within(df: DataFrame, keys: Sequence[str], time_units: Column, order: Sequence[Column],
-               carry: Sequence[str], horizon: int, bucket: int, prefix: str = "prev_") -> DataFrame:
+               carry: Sequence[str], horizon: int, bucket: int, prefix: str = "prev_",
+               keep_bucket: bool = False) -> DataFrame:
     """Attach the previous row's ``carry`` columns, per key, in ``order``.
 
     The predecessor is exact whenever it is less than ``horizon`` earlier in
@@ -58,7 +59,8 @@ def lag_within(df: DataFrame, keys: Sequence[str], time_units: Column, order: Se
     out = staged.withColumn("_prev", prev).where(~F.col("_halo"))
     cols = [F.col("_prev")[c].alias(prefix + c) for c in carry]
     cols.append(F.col("_prev")["_t"].alias(prefix + "_t"))
-    return out.select("*", *cols).drop("_prev", "_tb", "_halo")
+    out = out.select("*", *cols).drop("_prev", "_halo")
+    return out if keep_bucket else out.drop("_tb")
 
 
 def gap_sessions(df: DataFrame, keys: Sequence[str], time_units: Column,
@@ -70,10 +72,11 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_units: Column,
     previous row opens a new session; rows exactly ``gap`` apart share one.
     """
     bucket = max(bucket, gap)
-    lagged = lag_within(df, keys, time_units, order, [], gap, bucket, prefix="_p")
+    lagged = lag_within(df, keys, time_units, order, [], gap, bucket, prefix="_p",
+                        keep_bucket=True)
+    # The rows keep their own bucket column, so the next window reuses the shuffle.
     opens = lagged.withColumn(
         "_opens", F.col("_p_t").isNull() | (F.col("_t") - F.col("_p_t") > F.lit(gap)))
-    opens = opens.withColumn("_tb", _bucket_of(F.col("_t"), bucket))
     in_bucket = (Window.partitionBy(*keys, "_tb").orderBy(*order)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = opens.withColumn("_local", F.max(F.when(F.col("_opens"), F.col("_t"))).over(in_bucket))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.json import (ORDER_FIELDS, DETAIL_FIELDS, decode_messages,
-                                      field_names, json_type, field, parse_tree, text_field,
-                                      value_text)
+from eventlens.functions.json import (DETAIL_FIELDS, ORDER_FIELDS, decode_messages, field,
+                                      field_names, json_type, parse_tree, picked_text, snake,
+                                      value_text, with_fields)
 from eventlens.functions.time import parse_local_time_ms
 from eventlens.sinks.tables import split_quarantine
 
@@ -21,28 +21,23 @@ def decode_json_by_name(records: DataFrame, topic: str = DETAILS) -> DataFrame:
     A string is returned as is, a number as its decimal text; anything else is null.
     Records that are not a JSON object (tombstones, truncated text) give nulls.
     """
+    names = ["id", "createTime", "orderType", "orderDetail"]
     text = value_text(F.col("value"))
-    tree = parse_tree(text)
     df = records.where(F.col("topic") == topic).select(
-        "partition", "offset", text.alias("_text"), tree.alias("_tree"))
-    t = F.col("_tree")
+        "partition", "offset", text.alias("_text"))
+    df = with_fields(df.withColumn("_tree", parse_tree(F.col("_text"))), "_tree", names)
     return df.select("partition", "offset",
-                     text_field(t, "id").alias("id"),
-                     text_field(t, "createTime").alias("create_time"),
-                     text_field(t, "orderType").alias("order_type"),
-                     text_field(t, "orderDetail").alias("order_detail"),
-                     field_names(F.col("_text"), t).alias("field_names"))
+                     *[picked_text(n).alias(snake(n)) for n in names],
+                     field_names(F.col("_text"), F.col("_tree")).alias("field_names"))
 
 
 def project_order_fields(records: DataFrame, topic: str = ORDERS) -> DataFrame:
     """id, createTime and orderId of each order record as text, plus the constant 1."""
-    tree = parse_tree(value_text(F.col("value")))
-    df = records.where(F.col("topic") == topic).select("partition", "offset",
-                                                        tree.alias("_tree"))
-    t = F.col("_tree")
-    return df.select("partition", "offset", text_field(t, "id").alias("id"),
-                     text_field(t, "createTime").alias("create_time"),
-                     text_field(t, "orderId").alias("order_id"),
+    names = ["id", "createTime", "orderId"]
+    df = records.where(F.col("topic") == topic).select(
+        "partition", "offset", parse_tree(value_text(F.col("value"))).alias("_tree"))
+    df = with_fields(df, "_tree", names)
+    return df.select("partition", "offset", *[picked_text(n).alias(snake(n)) for n in names],
                      F.lit(1).cast("int").alias("one"))
 
 
