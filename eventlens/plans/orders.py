@@ -9,7 +9,7 @@ data folder) and returns a DataFrame; times are epoch milliseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.json import DETAIL_FIELDS, ORDER_FIELDS, decode_messages
@@ -18,7 +18,6 @@ from eventlens.operators.windows import (LATE_ACCEPTED, ON_TIME, TOO_LATE, laten
                                          window_join, window_start_ms)
 from eventlens.sinks.tables import materialize, split_quarantine, write_labelled
 from eventlens.session import scratch_path
-from eventlens.sources.topics import read_topics
 from eventlens.tables import table_path
 
 ORDERS = "orders"

@@ -8,6 +8,7 @@ all executors, so a lost executor never takes staged data with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,8 +38,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Raises when it is unset: staging to a machine-local folder would lose data when an
-    executor goes away, so the caller must name a shared folder first.
+    On a cluster it raises when unset: staging to a machine-local folder would lose
+    data when an executor goes away, so the caller must name a shared folder first. A
+    local-mode session, whose executors all run on this machine, gets a fresh folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -46,6 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir() or root
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode the driver's machine is the only one; a fresh folder there is
+        # shared by every executor thread.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
