@@ -37,6 +37,10 @@ def order_type_counts(spark, data_dir):
     return orders.order_type_counts(_order_feeds(spark, data_dir))
 
 
+def idle_source_counts(spark, data_dir):
+    return orders.idle_source_counts(_order_feeds(spark, data_dir))
+
+
 def tumbling_type_counts(spark, data_dir):
     return orders.tumbling_type_counts(_feed(spark, data_dir, ["order-details"]))
 

@@ -43,3 +43,33 @@ def test_watermark_is_independent_of_bucket_count(spark, sf001):
     one = O.tag_lateness(details, buckets=1).select("partition", "offset", "watermark_ms")
     many = O.tag_lateness(details, buckets=37).select("partition", "offset", "watermark_ms")
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_idle_inputs_change_nothing_when_no_topic_goes_silent(spark, sf001):
+    records = read_topics(spark, table_path(sf001, "feed_records"),
+                          topics=["orders", "order-details"])
+    never_idle = O.idle_source_counts(records, idle_ms=10 ** 15)
+    assert sorted(never_idle.collect()) == sorted(O.order_type_counts(records).collect())
+
+
+def test_a_silent_topic_stops_holding_windows_back(spark):
+    # Made-up feed: details stop after the first minute while orders keep arriving.
+    import datetime as dt
+    t0 = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(0, 600, 5):
+        ts = t0 + dt.timedelta(seconds=i)
+        ct = (ts + dt.timedelta(hours=8)).strftime("%Y-%m-%d %H:%M:%S")
+        rows.append(("orders", 0, i, ts, None,
+                     f'{{"id":"{i}","createTime":"{ct}","orderId":"o{i}"}}'.encode()))
+        if i < 60 or i == 400:
+            rows.append(("order-details", 0, i, ts + dt.timedelta(seconds=1 if i < 60 else 200),
+                         None, f'{{"id":"{i}","createTime":"{ct}","orderType":"a",'
+                               f'"orderDetail":"d"}}'.encode()))
+    df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, "
+                                     "timestamp TIMESTAMP, key BINARY, value BINARY")
+    held = {r["window_start"] for r in O.order_type_counts(df).collect()}
+    released = {r["window_start"] for r in O.idle_source_counts(df).collect()}
+    # The detail of id 400 arrives 200 s late: with details silent, the orders'
+    # watermark alone has passed its window, so it is dropped; otherwise it pairs.
+    assert len(released) == len(held) - 1
