@@ -133,3 +133,12 @@ def test_local_time_parsing_and_formatting(spark):
     ts = spark.createDataFrame([(dt.datetime(2020, 7, 13, 6, 16, 17, 999999,
                                              tzinfo=dt.timezone.utc),)], "ts TIMESTAMP")
     assert ts.select(format_local_time(F.col("ts"))).first()[0] == "2020-07-13 14:16:17"
+
+
+def test_sequence_includes_both_ends_and_feeds_the_loop(spark):
+    from eventlens.sources.inline import sequence
+    seeds = sequence(spark, 0, 100).withColumnRenamed("v", "seed_id").withColumn(
+        "v", F.col("seed_id"))
+    out = iteration.countdown(seeds)
+    assert out.count() == 101
+    assert sorted(r[0] for r in out.select("final_value").collect()) == [-1] + [0] * 100
