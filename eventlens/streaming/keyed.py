@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import (DoubleType, LongType, StructField, StructType, TimestampType)
 
 from eventlens.plans.iteration import countdown
@@ -129,3 +130,74 @@ def countdown_batch(tables: BatchTables):
         tables.write(batch_id, {"out": countdown(seeds)})
 
     return process
+
+
+# -- the alert rule with processing-time timers -------------------------------------------
+
+ALERT_COLUMNS = ["account_id", "txn_id", "received_at", "flag_txn_id", "amount"]
+
+
+def flag_with_timer(small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT,
+                    expiry_s: int = FLAG_EXPIRY_S) -> StatefulProcessor:
+    """A stateful processor for the alert rule with processing-time timers.
+
+    The class is built here so that it travels to the Python workers with the job.
+    """
+
+    class FlagWithTimer(StatefulProcessor):
+        """Per account: a flag in value state and a processing-time timer that clears it.
+
+        Rows of one account in one micro-batch are taken by (received_at, txn_id). A
+        flagged account alerts on an amount above ``large``; any row clears the flag and
+        deletes its timer; an amount below ``small`` sets the flag and a timer
+        ``expiry_s`` of processing time ahead. An expiring timer clears the flag and
+        emits nothing. This is the live-feed form: the clock is the micro-batch's
+        processing time, so a fast replay rarely lets a timer expire.
+        """
+
+        def __init__(self, small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT,
+                     expiry_s: int = FLAG_EXPIRY_S):
+            self.small, self.large, self.expiry_ms = small, large, expiry_s * 1000
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.handle = handle
+            self.flag = handle.getValueState("flag", "flag_txn_id BIGINT, expires_ms BIGINT")
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+            batch = pd.concat(list(rows), ignore_index=True).sort_values(
+                ["received_at", "txn_id"], kind="stable")
+            now = timerValues.getCurrentProcessingTimeInMs()
+            flag = tuple(self.flag.get()) if self.flag.exists() else None
+            alerts = []
+            for row in batch.itertuples(index=False):
+                amount = None if pd.isna(row.amount) else float(row.amount)
+                if flag is not None and amount is not None and amount > self.large:
+                    alerts.append((row.account_id, row.txn_id, row.received_at, flag[0], amount))
+                if flag is not None:
+                    self.handle.deleteTimer(flag[1])
+                    flag = None
+                if amount is not None and amount < self.small:
+                    flag = (int(row.txn_id), now + self.expiry_ms)
+                    self.handle.registerTimer(flag[1])
+            if flag is None:
+                self.flag.clear()
+            else:
+                self.flag.update(flag)
+            yield pd.DataFrame(alerts, columns=ALERT_COLUMNS)
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            self.flag.clear()
+            yield pd.DataFrame([], columns=ALERT_COLUMNS)
+
+        def close(self) -> None:
+            pass
+
+    return FlagWithTimer(small, large, expiry_s)
+
+
+def timed_alert_stream(txns: DataFrame) -> DataFrame:
+    """Alerts of a live transaction stream with processing-time flag expiry."""
+    return (txns.select("account_id", "txn_id", "amount", "received_at")
+            .groupBy("account_id")
+            .transformWithStateInPandas(flag_with_timer(), ALERT_SCHEMA, "Append",
+                                        "ProcessingTime"))

@@ -12,6 +12,7 @@ the next unconsumed slice.
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable
 
@@ -131,3 +132,30 @@ def run_query(writer, stop_after_batches: int | None = None, timeout_s: float =
     query.stop()
     return query
 
+
+
+def run_until_consumed(writer, slices: int, timeout_s: float = 3600.0):
+    """Run a query until its file source has consumed ``slices`` files, then stop it.
+
+    For queries that keep running batches without input (processing-time timers),
+    where neither the batch count nor an idle status tells that the input is used up.
+    """
+    query = writer.trigger(processingTime="0 seconds").start()
+    deadline = time.time() + timeout_s
+    try:
+        while time.time() < deadline and query.isActive:
+            progress = query.lastProgress
+            if progress is not None and progress["sources"]:
+                # The file source reports its position as {"logOffset": n}.
+                found = re.search(r"logOffset\D*(\d+)", str(progress["sources"][0]["endOffset"]))
+                if found and int(found.group(1)) + 1 >= slices:
+                    break
+            time.sleep(0.05)
+        else:
+            if query.isActive:
+                raise TimeoutError("stream did not consume its input in time")
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
