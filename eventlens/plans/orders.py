@@ -23,7 +23,7 @@ from eventlens.tables import table_path
 ORDERS = "orders"
 DETAILS = "order-details"
 
-# Defaults of the original jobs: 60 s out-of-orderness for the join inputs, 5 s join
+# Defaults: 60 s out-of-orderness for the join inputs, 5 s join
 # windows, 10 s count windows; 10 s delay, window and lateness for the late-aware lists.
 JOIN_DELAY_MS = 60_000
 JOIN_WINDOW_MS = 5_000

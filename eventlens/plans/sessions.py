@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.sequences import gap_sessions
 
-# The original job closes a session after 3 ms without events.
+# Default session gap: a session closes after 3 ms without events.
 SESSION_GAP_MS = 3
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import NON_WORD, words
 from eventlens.operators.ranking import top_n_per_group
 
-# The original batch job emits (word, count, 2); the trailing 2 is a carried constant.
+# Word count rows are (word, count, 2); the trailing 2 is a constant tag carried along.
 WORD_TAG = 2
 
 

@@ -15,7 +15,7 @@ from eventlens.functions.time import (DEFAULT_OFFSET, epoch_seconds, format_loca
 from eventlens.operators.ranking import rank_desc, top_n_per_group
 from eventlens.operators.sequences import gap_sessions, lag_within
 
-# The original detector: a transaction below 1.00 directly followed, within one
+# Alert rule defaults: a transaction below 1.00 directly followed, within one
 # minute, by one above 500.00 raises an alert.
 SMALL_AMOUNT = 1.00
 LARGE_AMOUNT = 500.00
