@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.staging import shuffle_partitions, staged
+from eventlens.llm.staging import shuffle_partitions, staged, without_documents
 
 FINGERPRINT_BITS = 44
 ROWS_PER_PART = 500_000
@@ -129,5 +129,4 @@ def exact_copy_groups(docs: DataFrame) -> DataFrame:
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, that stay in their group of equal texts."""
-    dropped = exact_copy_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    return without_documents(docs, exact_copy_groups(docs).where("not kept"))

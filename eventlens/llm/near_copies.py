@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components, local_roots
 from eventlens.llm.meetings import meeting_groups
-from eventlens.llm.staging import staged
+from eventlens.llm.staging import broadcast_if_small, staged, without_documents
 from eventlens.llm.words import mixed, shingle_set
 
 SLOT_BITS = 20
@@ -132,7 +132,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     firsts = staged(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                     .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")),
                     "distinct-sets")
-    meetings = meeting_groups(firsts.select("id", F.explode("bands").alias("bucket")), "near-copies")
+    meetings = broadcast_if_small(staged(meeting_groups(
+        firsts.select("id", F.explode("bands").alias("bucket")), "near-copies"), "copy-meetings"))
     links = (texts.join(meetings, texts["doc_id"] == meetings["id"])
              .select("meeting", "id", "text").groupBy("meeting")
              .applyInPandas(_links_of_meeting(words, percent), "a long, b long"))
@@ -147,5 +148,4 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, all columns, whose document stays in its group of near copies."""
-    dropped = near_copy_groups(docs, words, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    return without_documents(docs, near_copy_groups(docs, words, percent).where("not kept"))

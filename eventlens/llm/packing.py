@@ -22,12 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventlens.llm.staging import staged
+from eventlens.llm.staging import broadcast_if_small, staged
 
 WINDOW = 2048
 END_ID = 1
 CACHED_CHUNKS = 400_000
-BROADCAST_ROWS = 2_000_000
 
 # Splits text before it is merged into tokens, as byte-level BPE vocabularies of this
 # family define it.
@@ -247,9 +246,8 @@ def packed_pieces(docs: DataFrame, tokenizer: str, keep_ids: bool = True) -> Dat
     for length, n in per_part.groupBy("length").agg(F.sum("n")).collect():
         counts[length] = n
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
-    starts = per_part.select("part", "length", before.alias("before"))
-    if per_part.count() <= BROADCAST_ROWS:
-        starts = F.broadcast(starts)
+    starts = broadcast_if_small(staged(
+        per_part.select("part", "length", before.alias("before")), "piece-numbers"))
     numbered = pieces.join(starts, ["part", "length"]).withColumn("nth", F.col("nth") + F.col("before"))
     placed = numbered.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "nth"
                              ).mapInArrow(_placed(place(counts)),

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.llm import exact_copies, mixing, near_copies, packing, repeated_lines, sharding
+from eventlens.llm import exact_copies, language_model, mixing, near_copies, packing, repeated_lines, sharding, toxicity
+from eventlens.llm import personal_data as pii
 from eventlens.llm import vector_links as vectors
 from eventlens.tables import read_table
 
@@ -52,3 +53,19 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-equal embeddings of one label: their links, groups, and the one that stays."""
     return vectors.vector_links(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by its nearest labelled examples."""
+    return toxicity.toxicity_scores(read_table(spark, data_dir, "documents"),
+                                    read_table(spark, data_dir, "labels"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of each document under a model of four fifths of them."""
+    return language_model.language_scores(read_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the documents hold e-mail and IP addresses, card and phone numbers."""
+    return pii.personal_data(read_table(spark, data_dir, "documents"))

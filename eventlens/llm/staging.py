@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.session import scratch_path
 
@@ -18,5 +19,23 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a staged table of a few narrow columns for a broadcast if it has at most
+    BROADCAST_ROWS rows, some 100 MB; a larger one is left to a shuffled join."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, whose doc_id isn't in ``dropped``.
+
+    Rows without doc_id stay.
+    """
+    gone = broadcast_if_small(staged(dropped.select("doc_id").distinct(), "dropped-documents"))
+    return docs.join(gone, "doc_id", "left_anti")
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
