@@ -12,24 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.staging import staged
+from eventlens.llm.staging import broadcast_if_small, staged
 
 LEAST_CHARS = 20
-SEGMENT_CHARS = 512
+SEGMENT_ROOT = 16
 
 
-def _segments(line: Column, extra: int) -> Column:
-    """For each segment of a line: key of the text around it, first character, and length.
+def _segments(line: Column, chars: Column, extra: int) -> Column:
+    """For each segment of a line: key of the text around it, first character, and size.
 
     ``extra`` is 1 to see the line as the longer of a pair, with one character too many,
-    which then lies in the segment.
+    which then lies in the segment. Long lines have more and longer segments, so that
+    neither the keys nor the deletions grow with the square of the length.
     """
-    length = F.char_length(line) - extra
-    count = F.greatest(F.lit(2), F.ceil(length / SEGMENT_CHARS).cast("int"))
-    width = F.ceil(length / count).cast("int")
+    length = chars - extra
+    count = F.greatest(F.lit(2), F.ceil(F.sqrt(length) / SEGMENT_ROOT).cast("int"))
 
     def segment(k: Column) -> Column:
-        start, end = k * width, F.least((k + 1) * width, length)
+        start = F.floor(length * k / count).cast("int")
+        end = F.floor(length * (k + 1) / count).cast("int")
         around = F.xxhash64(length, k, F.substring(line, F.lit(1), start),
                             F.substring(line, end + extra + 1, length - end))
         return F.struct(around.alias("around"), (start + 1).alias("start"),
@@ -59,23 +60,26 @@ def _variants(line: Column, at: Column) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.char_length("line") >= LEAST_CHARS))
+            .select(F.struct("doc_id", "line_no").alias("place"), "line",
+                    F.char_length("line").alias("chars")).where(F.col("chars") >= LEAST_CHARS))
+
+
+def _all_segments(line: str) -> Column:
+    return F.concat(*[_segments(F.col(line), F.col("chars"), extra) for extra in (0, 1)])
 
 
 def _one_edit_later(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """(line, earlier): first places of lines that are one edit away from an earlier one."""
-    keys = distinct.select("line", "digest", F.explode("segments").alias("at"))
-    shared = staged(keys.groupBy("at.around").agg(F.count("*").alias("n")).where("n > 1")
-                    .select(F.col("around").alias("shared")), "shared-segments")
-    suspects = staged(keys.join(shared, F.col("at.around") == F.col("shared"))
-                      .groupBy("line", "digest").agg(F.collect_list("at").alias("segments")),
-                      "suspect-lines")
-    texts = _lines(docs).select(F.struct("doc_id", "line_no").alias("place"), "line")
-    suspects = staged(
-        texts.withColumnRenamed("line", "text").join(suspects.withColumnRenamed("line", "place"),
-                                                     "place")
-        .where(F.unhex(F.md5("text")) == F.col("digest"))
-        .select(F.col("place").alias("line"), "text", "segments"), "suspect-texts")
+    keys = distinct.select("line", F.explode("arounds").alias("around"))
+    shared = staged(keys.groupBy("around").agg(F.count("*").alias("n")).where("n > 1")
+                    .select("around"), "shared-segments")
+    hits = staged(keys.join(broadcast_if_small(shared), "around")
+                  .groupBy("line").agg(F.collect_set("around").alias("hits")), "suspect-lines")
+    texts = staged(_lines(docs).withColumnRenamed("line", "text").join(
+        broadcast_if_small(hits.select(F.col("line").alias("place"))), "place"), "suspect-texts")
+    shares = F.filter(_all_segments("text"), lambda at: F.array_contains("hits", at["around"]))
+    suspects = (texts.withColumnRenamed("place", "line").join(hits, "line")
+                .select("line", "text", shares.alias("segments")))
     variants = (suspects.select("line", "text", F.explode("segments").alias("at"))
                 .select("line", F.explode(_variants(F.col("text"), F.col("at"))).alias("v"))
                 .select("line", "v.variant", "v.role"))
@@ -87,8 +91,9 @@ def _one_edit_later(docs: DataFrame, distinct: DataFrame) -> DataFrame:
                                .when(F.col("role") == 1, first[0]).otherwise(first[1]))
            .where("earlier < line").select("line", "earlier").distinct())
     met = staged(met, "line-pairs")
-    other = suspects.select(F.col("line").alias("earlier"), F.col("text").alias("earlier_text"))
-    return (met.join(suspects.select("line", "text"), "line").join(other, "earlier")
+    own = texts.select(F.col("place").alias("line"), "text")
+    other = texts.select(F.col("place").alias("earlier"), F.col("text").alias("earlier_text"))
+    return (met.join(own, "line").join(other, "earlier")
             .where(F.levenshtein("text", "earlier_text", 1) >= 0)
             .groupBy("line").agg(F.min("earlier").alias("earlier")))
 
@@ -103,12 +108,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines that are kept. Only doc_id and text are read. Null and empty texts have no lines
     of that length, and rows without doc_id come first.
     """
-    line = F.col("line")
     lines = staged(_lines(docs).select(
-        F.struct("doc_id", "line_no").alias("place"), F.unhex(F.md5(line)).alias("digest"),
-        F.concat(_segments(line, 0), _segments(line, 1)).alias("segments")), "line-keys")
+        "place", F.unhex(F.md5("line")).alias("digest"),
+        F.transform(_all_segments("line"), lambda at: at["around"]).alias("arounds")), "line-keys")
     distinct = staged(lines.groupBy("digest").agg(F.min("place").alias("line"),
-                                                  F.first("segments").alias("segments")),
+                                                  F.first("arounds").alias("arounds")),
                       "distinct-lines")
     later = _one_edit_later(docs, distinct)
     firsts = staged(distinct.select("digest", "line").join(later, "line", "left")
