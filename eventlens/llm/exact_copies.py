@@ -13,7 +13,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.staging import shuffle_partitions, staged, without_documents
+from eventlens.llm.staging import (
+    broadcast_if_small,
+    shuffle_partitions,
+    staged,
+    without_documents,
+)
 
 FINGERPRINT_BITS = 44
 ROWS_PER_PART = 500_000
@@ -114,7 +119,7 @@ def exact_copy_groups(docs: DataFrame) -> DataFrame:
     rows = staged(docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("sha"),
                               fingerprint.alias("fingerprint"),
                               F.xxhash64("doc_id", text, F.lit(1)).alias("spread")), "text-hashes")
-    suspects = staged(shared_fingerprints(rows), "shared-fingerprints")
+    suspects = broadcast_if_small(staged(shared_fingerprints(rows), "shared-fingerprints"))
     groups = (docs.select("doc_id", text.alias("text"), fingerprint.alias("fingerprint"))
               .join(suspects, "fingerprint", "left_semi")
               .groupBy("text").agg(F.max("doc_id").alias("largest"), F.count("*").alias("n"))
