@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from eventlens.llm.staging import staged, without_documents
 
 EXAMPLES = 20_000  # labelled documents that the scores rest on, at most
-TERMS = 4_096
+TERMS = 512
 LEAST_EVIDENCE = 15.0  # log-likelihood ratio that a term needs; by chance 1 in 9,000 has it
+CALIBRATION = 3_000  # examples that the logistic curve is fitted on, at most
 NEIGHBOURS = 15
 BLOCK = 64
 STEM_LETTERS = 5
@@ -99,19 +100,22 @@ class ExampleIndex:
         """The nearest distinct examples and their cosines; on ties the earlier ones."""
         bounds = weights @ self.block_max[terms]
         blocks = self.block_max.shape[1]
-        scores, rows, worst = np.zeros(0), np.zeros(0, np.int64), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(rows) == NEIGHBOURS and bounds[block] < worst - 1e-12:
-                break
-            found = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                low, high = self.start[term * blocks + block:term * blocks + block + 2]
-                found[self.row[low:high] - block * BLOCK] += weight * self.weight[low:high]
+        order = np.argsort(-bounds, kind="stable")
+        order = order[bounds[order] > 0]
+        scores, rows, size = np.zeros(0), np.zeros(0, np.int64), 8
+        while len(order):
+            chosen, order = order[:size], order[size:]
+            cells = (terms[:, None] * blocks + chosen).ravel()
+            low, n = self.start[cells], self.start[cells + 1] - self.start[cells]
+            entries = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            products = np.repeat(np.repeat(weights, len(chosen)), n) * self.weight[entries]
+            found = np.bincount(self.row[entries], products, minlength=len(self.n))
             hits = np.flatnonzero(found)
-            scores, rows = np.r_[scores, found[hits]], np.r_[rows, hits + block * BLOCK]
+            scores, rows = np.r_[scores, found[hits]], np.r_[rows, hits]
             best = np.lexsort((rows, -scores.round(12)))[:NEIGHBOURS]
-            scores, rows = scores[best], rows[best]
-            worst = scores[-1] if len(rows) == NEIGHBOURS else 0.0
+            scores, rows, size = scores[best], rows[best], 4 * size
+            if len(rows) == NEIGHBOURS:
+                order = order[bounds[order] >= scores[-1] - 1e-9]
         return rows, scores
 
     def vote(self, terms: np.ndarray, counts: np.ndarray, own: int | None = None) -> tuple:
@@ -185,6 +189,16 @@ def _vectors(terms: list[str]):
     return run
 
 
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a partition's documents each chosen term occurs."""
+    total = np.zeros(TERMS, np.int64)
+    for batch in batches:
+        total += np.bincount(batch.column("terms").flatten().to_numpy(zero_copy_only=False)
+                             .astype(np.int64), minlength=TERMS)
+    found = np.flatnonzero(total)
+    yield pa.record_batch([pa.array(found), pa.array(total[found])], ["term", "n"])
+
+
 def fold(doc_id: str) -> Column:
     """One of five parts of the corpus that a document belongs to; 0 is held out."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5, F.lit(1))
@@ -219,7 +233,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     terms = [row["term"] for row in telling.select("term").collect()]
     vectors = staged(texts.mapInArrow(_vectors(terms), "doc_id long, terms array<long>, counts array<long>"),
                      "term-vectors")
-    seen = dict(vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
+    seen = dict(vectors.select("terms").mapInArrow(_frequencies, "term long, n long")
+                .groupBy("term").agg(F.sum("n")).collect())
     frequency = np.array([seen.get(k, 0) for k in range(len(terms))], float)
     idf = np.log((1 + vectors.count()) / (1 + frequency)) + 1
 
@@ -229,7 +244,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     toxic = known["toxic"].to_numpy(float)
     index = ExampleIndex(asked, toxic, known["doc_id"].to_numpy(np.int64), idf)
     if len(asked):
-        index.calibrate(np.array([index.vote(*v, own=y)[0] for v, y in zip(asked, toxic)]), toxic)
+        some = np.unique(np.linspace(0, len(asked) - 1, CALIBRATION).astype(int))
+        index.calibrate(np.array([index.vote(*asked[k], own=toxic[k])[0] for k in some]), toxic[some])
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
