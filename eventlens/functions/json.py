@@ -33,8 +33,14 @@ def value_text(value: Column) -> Column:
 
 
 def parse_tree(text: Column) -> Column:
-    """The JSON tree of a text, or null if it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The JSON tree of a text, or null if it is not one JSON value and nothing else.
+
+    The parser stops after the first value, so the text is read as the only element of an
+    array, and the bracket that closes the array must follow the value.
+    """
+    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(),
+                  F.try_variant_get(only, "$[0]", "variant"))
 
 
 def _path(name: str) -> str:
@@ -54,11 +60,11 @@ def json_type(node: Column) -> Column:
 def is_object(tree: Column, text: Column | None = None) -> Column:
     """True when the JSON tree is an object.
 
-    With the text at hand the check is its first non-blank character, which is cheap;
+    With the text at hand the check is its first and last non-blank characters, which is cheap;
     otherwise the tree's type name is inspected.
     """
     if text is not None:
-        return tree.isNotNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
+        return tree.isNotNull() & F.coalesce(text.rlike(r"^\s*\{(?s:.*)\}\s*$"), F.lit(False))
     return F.coalesce(json_type(tree).startswith("OBJECT"), F.lit(False))
 
 

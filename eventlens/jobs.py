@@ -105,6 +105,16 @@ def decode_typed_details(spark, data_dir):
     return messages.decode_typed_details(_feed(spark, data_dir, ["order-details"]))
 
 
+def feed_quarantine(spark, data_dir):
+    return messages.feed_quarantine(_feed(spark, data_dir, ORDER_TOPICS))
+
+
+def paused_feed_counts(spark, data_dir):
+    """Pairs per type where topics fall silent for a while and then catch up."""
+    feed = read_topics(spark, table_path(data_dir, "paused_feed_records"), topics=ORDER_TOPICS)
+    return orders.idle_source_counts(feed)
+
+
 def decode_as_text(spark, data_dir):
     return messages.decode_as_text(_feed(spark, data_dir))
 
@@ -211,6 +221,11 @@ def session_sums(spark, data_dir):
     return sessions.session_sums(read_table(spark, data_dir, "session_events"))
 
 
+def session_sums_hot_key(spark, data_dir):
+    """Session sums where one device sends a third of all events."""
+    return sessions.session_sums(read_table(spark, data_dir, "hot_session_events"))
+
+
 def word_count(spark, data_dir):
     return text.word_count(read_table(spark, data_dir, "text_lines"))
 

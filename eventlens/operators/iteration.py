@@ -2,15 +2,16 @@
 
 A recursive CTE or a driver loop of one step per pass would need as many Spark
 passes as the deepest row has steps. Here each pass runs up to K steps per row
-inside one JVM expression (a higher-order ``aggregate`` over K slots), rows that
+inside one JVM expression (two nested ``aggregate`` loops), rows that
 left the loop are written out, and only the rows still looping go on to the next
-pass with K doubled. Passes grow as log(depth); no depth cap cuts a row short.
+pass with a larger K. Passes grow as log(depth); no depth cap cuts a row short.
 Between passes the looping rows are checkpointed to the shared checkpoint folder,
 so the lineage stays short and a lost executor only repeats one pass.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from eventlens.session import checkpoint_root, scratch_path
 
+MOST_STEPS = 1 << 24  # of one row in one pass
+
 Step = Callable[[Column], Column]
 
 
@@ -30,18 +33,19 @@ def _run_steps(value: Column, steps: Column, step: Step, keep_going: Step, k: in
                          (~F.coalesce(keep_going(nxt), F.lit(False))).alias("done"))
         return F.when(acc["done"], acc).otherwise(moved)
 
-    return F.aggregate(F.array_repeat(F.lit(0), k), init, merge)
+    # Two nested loops of equal length, so k steps need no array of k slots.
+    slots = F.array_repeat(F.lit(0), math.isqrt(k - 1) + 1)
+    return F.aggregate(slots, init, lambda acc, _slot: F.when(acc["done"], acc).otherwise(
+        F.aggregate(slots, acc, merge)))
 
 
 def iterate_until(df: DataFrame, value: str, step: Step, keep_going: Step,
-                  keep: Sequence[str] = (), first_pass_steps: int = 64,
-                  max_passes: int = 48) -> DataFrame:
+                  keep: Sequence[str] = (), first_pass_steps: int = 64) -> DataFrame:
     """Loop each row's ``value`` through ``step`` until ``keep_going`` is false.
 
     The step runs before the test, so every row takes at least one step. Returns the
     ``keep`` columns, ``final_value`` and ``steps`` (the number of steps taken). Rows
-    with a null value are left out. Raises if rows still loop after ``max_passes``
-    passes (about 2^max_passes steps) rather than returning a cut-short result.
+    with a null value are left out. However deep a row is, it runs until it leaves the loop.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -49,7 +53,7 @@ def iterate_until(df: DataFrame, value: str, step: Step, keep_going: Step,
     current = df.where(F.col(value).isNotNull()).select(
         *keep, F.col(value).alias("_v"), F.lit(0).cast("bigint").alias("_steps"))
     k = max(1, int(first_pass_steps))
-    for _ in range(max_passes):
+    while True:
         ran = current.select(*keep, _run_steps(F.col("_v"), F.col("_steps"), step, keep_going,
                                                k).alias("_acc"))
         ran = ran.select(*keep, F.col("_acc.v").alias("_v"),
@@ -61,5 +65,4 @@ def iterate_until(df: DataFrame, value: str, step: Step, keep_going: Step,
         current = ran.where(~F.col("_done")).select(*keep, "_v", "_steps")
         if current.isEmpty():
             return spark.read.parquet(out_path)
-        k *= 2
-    raise RuntimeError(f"rows still looping after {max_passes} passes")
+        k = min(4 * k, MOST_STEPS)

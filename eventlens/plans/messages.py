@@ -9,7 +9,7 @@ from eventlens.functions.json import (DETAIL_FIELDS, ORDER_FIELDS, decode_messag
                                       field_names, json_type, parse_tree, picked_text, snake,
                                       value_text, with_fields)
 from eventlens.functions.time import parse_local_time_ms
-from eventlens.sinks.tables import split_quarantine
+from eventlens.sinks.tables import materialize, split_quarantine
 
 ORDERS = "orders"
 DETAILS = "order-details"
@@ -58,6 +58,16 @@ def decode_typed_details(records: DataFrame) -> DataFrame:
                         "order_detail", "event_time")
 
 
+def feed_quarantine(records: DataFrame, topics=(ORDERS, DETAILS)) -> DataFrame:
+    """The invalid records of the topics as received, each with the reason, as a table.
+
+    The table is written under the checkpoint folder and read back.
+    """
+    decoded = decode_messages(records.where(F.col("topic").isin(*topics)), ())
+    return materialize(decoded.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", "key", "value", "reason"), "feed-quarantine")
+
+
 def decode_as_text(records: DataFrame) -> DataFrame:
     """Each value as UTF-8 text (invalid bytes become U+FFFD); nothing else changes."""
     return records.select("topic", "partition", "offset", value_text(F.col("value")).alias("text"))

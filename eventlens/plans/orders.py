@@ -170,15 +170,15 @@ def order_type_counts(records: DataFrame, delay_ms: int = JOIN_DELAY_MS,
 IDLE_AFTER_MS = 120_000
 
 
-def kept_with_idle_inputs(merged: DataFrame, delay_ms: int = JOIN_DELAY_MS,
+def kept_with_idle_inputs(merged: DataFrame, feed_start_ms: int, delay_ms: int = JOIN_DELAY_MS,
                           size_ms: int = JOIN_WINDOW_MS, idle_ms: int = IDLE_AFTER_MS,
                           buckets: int | None = None) -> DataFrame:
     """Like :func:`kept_by_join_watermark`, but a silent topic stops holding results back.
 
-    A topic is idle at a record when it has delivered nothing (no valid record) for
-    ``idle_ms`` of arrival time, or nothing yet. The join watermark is the smaller
-    watermark of the active topics; with one active topic it is that topic's; with
-    none, the larger of the two.
+    A topic is idle at a record that arrives more than ``idle_ms`` after its latest earlier
+    one or, if it has none, after the feed began. The join watermark is the smaller one of
+    the active topics, and none while one of them has no record yet; with both idle it is
+    the larger one. It never goes back, so a topic that wakes reopens no window.
     """
     arrival_ms = F.unix_millis(F.col("timestamp"))
     with_max = max_before(
@@ -188,26 +188,35 @@ def kept_with_idle_inputs(merged: DataFrame, delay_ms: int = JOIN_DELAY_MS,
          "_seen_orders": F.when(F.col("topic") == ORDERS, arrival_ms),
          "_seen_details": F.when(F.col("topic") == DETAILS, arrival_ms)},
         list(ARRIVAL_BOTH), _arrival_key(), buckets)
-    active_o = F.coalesce(arrival_ms - F.col("_seen_orders") < F.lit(idle_ms), F.lit(False))
-    active_d = F.coalesce(arrival_ms - F.col("_seen_details") < F.lit(idle_ms), F.lit(False))
+
+    def active(seen: str):
+        return arrival_ms - F.coalesce(F.col(seen), F.lit(feed_start_ms)) <= F.lit(idle_ms)
+
     wm_o = F.col("_max_orders") - F.lit(delay_ms)
     wm_d = F.col("_max_details") - F.lit(delay_ms)
-    join_wm = (F.when(active_o & active_d, F.least(wm_o, wm_d))
-               .when(active_o, wm_o).when(active_d, wm_d)
-               .otherwise(F.greatest(wm_o, wm_d)))
+    now = (F.when(active("_seen_orders") & active("_seen_details"),
+                  F.when(wm_o.isNotNull() & wm_d.isNotNull(), F.least(wm_o, wm_d)))
+           .when(active("_seen_orders"), wm_o).when(active("_seen_details"), wm_d)
+           .otherwise(F.greatest(wm_o, wm_d)))
+    marked = materialize(with_max.withColumn("_now", now).select(*merged.columns, "_now"),
+                         "idle-watermarks")
+    marked = max_before(marked, {"_before": F.col("_now")}, list(ARRIVAL_BOTH), _arrival_key(),
+                        buckets)
+    join_wm = F.greatest("_now", "_before")
     window_end = window_start_ms(F.col("event_ms"), size_ms) + F.lit(size_ms)
-    return (with_max.where(join_wm.isNull() | (window_end > join_wm))
-            .drop("_max_orders", "_max_details", "_seen_orders", "_seen_details"))
+    return (marked.where(join_wm.isNull() | (window_end > join_wm)).drop("_now", "_before"))
 
 
 def idle_source_counts(records: DataFrame, idle_ms: int = IDLE_AFTER_MS,
                        delay_ms: int = JOIN_DELAY_MS, join_ms: int = JOIN_WINDOW_MS,
                        count_ms: int = COUNT_WINDOW_MS, buckets: int | None = None) -> DataFrame:
-    """The join-and-count where a topic silent for ``idle_ms`` no longer holds the
+    """The join-and-count where a topic silent for over ``idle_ms`` no longer holds the
     watermark back, so windows close on the active topic alone (and late rows of the
     silent one are dropped against it)."""
     merged = materialize(_both_feeds_valid(records), "idle-feeds")
-    kept = kept_with_idle_inputs(merged, delay_ms, join_ms, idle_ms, buckets)
+    start = (records.where(F.col("topic").isin(ORDERS, DETAILS))
+             .agg(F.min(F.unix_millis("timestamp"))).first()[0])
+    kept = kept_with_idle_inputs(merged, start or 0, delay_ms, join_ms, idle_ms, buckets)
     return pair_counts(kept, join_ms, count_ms)
 
 

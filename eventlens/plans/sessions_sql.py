@@ -15,3 +15,5 @@ SELECT session_key, min(ts_ms) AS session_start, max(ts_ms) + 3 AS session_end,
        sum(n)::BIGINT AS total, count(*)::BIGINT AS events, arg_min(ts_ms, seq) AS first_ts_ms
 FROM s GROUP BY session_key, sid
 """
+
+SESSION_SUMS_HOT_KEY = SESSION_SUMS.replace("FROM session_events", "FROM hot_session_events")

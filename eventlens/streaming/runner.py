@@ -94,7 +94,7 @@ def marks_row(batch: DataFrame, previous: dict, columns: dict) -> DataFrame:
 
 def run_foreach_batch(stream: DataFrame, process: Callable[[DataFrame, int], None],
                       checkpoint: str, stop_after_batches: int | None = None,
-                      timeout_s: float = 3600.0) -> None:
+                      timeout_s: float | None = None) -> None:
     """Run ``process`` on every micro-batch until the input is used up.
 
     With ``stop_after_batches`` the query is stopped once that many batches have
@@ -105,10 +105,13 @@ def run_foreach_batch(stream: DataFrame, process: Callable[[DataFrame, int], Non
     run_query(writer, stop_after_batches, timeout_s)
 
 
-def run_query(writer, stop_after_batches: int | None = None, timeout_s: float = 3600.0):
+def run_query(writer, stop_after_batches: int | None = None, timeout_s: float | None = None):
     if stop_after_batches is None:
         query = writer.trigger(availableNow=True).start()
-        query.awaitTermination(timeout_s)
+        if timeout_s is None:
+            query.awaitTermination()
+        else:
+            query.awaitTermination(timeout_s)
         if query.isActive:
             query.stop()
             raise TimeoutError("stream did not finish in time")
@@ -116,7 +119,7 @@ def run_query(writer, stop_after_batches: int | None = None, timeout_s: float =
             raise query.exception()
         return query
     query = writer.trigger(processingTime="0 seconds").start()
-    deadline = time.time() + timeout_s
+    deadline = float("inf") if timeout_s is None else time.time() + timeout_s
     while time.time() < deadline:
         progress = query.lastProgress
         if progress is not None and progress["batchId"] + 1 >= stop_after_batches:
@@ -134,14 +137,14 @@ def run_query(writer, stop_after_batches: int | None = None, timeout_s: float =
 
 
 
-def run_until_consumed(writer, slices: int, timeout_s: float = 3600.0):
+def run_until_consumed(writer, slices: int, timeout_s: float | None = None):
     """Run a query until its file source has consumed ``slices`` files, then stop it.
 
     For queries that keep running batches without input (processing-time timers),
     where neither the batch count nor an idle status tells that the input is used up.
     """
     query = writer.trigger(processingTime="0 seconds").start()
-    deadline = time.time() + timeout_s
+    deadline = float("inf") if timeout_s is None else time.time() + timeout_s
     try:
         while time.time() < deadline and query.isActive:
             progress = query.lastProgress
