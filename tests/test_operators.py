@@ -8,6 +8,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.json import parse_tree
+from eventlens.operators.iteration import iterate_until
 from eventlens.functions.time import format_local_time, parse_local_time_ms
 from eventlens.operators.sequences import gap_sessions
 from eventlens.plans import iteration, text, transactions
@@ -142,3 +144,17 @@ def test_sequence_includes_both_ends_and_feeds_the_loop(spark):
     out = iteration.countdown(seeds)
     assert out.count() == 101
     assert sorted(r[0] for r in out.select("final_value").collect()) == [-1] + [0] * 100
+
+
+def test_json_text_must_be_one_value(spark):
+    # Made-up messages, most of them deliberately broken.
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1}x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1', None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
+    got = rows.where(parse_tree(F.col("t")).isNotNull()).select("k").collect()
+    assert sorted(r["k"] for r in got) == [0, 1]
+
+
+def test_loop_of_twenty_million_steps(spark):
+    rows = spark.createDataFrame([(20_000_000,), (3,), (-1,), (None,)], "v long")
+    got = iterate_until(rows, "v", lambda v: v - 1, lambda v: v > 0).collect()
+    assert sorted((r["final_value"], r["steps"]) for r in got) == [(-2, 1), (0, 3), (0, 20_000_000)]
