@@ -32,15 +32,30 @@ def value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_tree(text: Column) -> Column:
-    """The JSON tree of a text, or null if it is not one JSON value and nothing else.
+def with_tree(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``_text``, the message as text, and ``_tree``, its JSON tree.
 
-    The parser stops after the first value, so the text is read as the only element of an
-    array, and the bracket that closes the array must follow the value.
+    The tree is null if the text is not one JSON value and nothing else, or if an object in
+    it repeats a key, since then it is open which value holds. The parser stops after the
+    first value, so the text is read as the only element of an array, and the bracket that
+    closes the array must follow the value.
     """
-    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(),
-                  F.try_variant_get(only, "$[0]", "variant"))
+    df = df.withColumn("_text", value_text(F.col(value)))
+    df = df.withColumn("_array", F.try_parse_json(F.concat(F.lit("["), "_text", F.lit("]"))))
+    alone = F.try_variant_get("_array", "$[1]", "variant").isNull()
+    return df.withColumn("_tree", F.when(alone, F.try_variant_get("_array", "$[0]", "variant"))
+                         ).drop("_array")
+
+
+def computed_once(df: DataFrame, names: list[str]) -> DataFrame:
+    """``df`` with the columns ``names`` last, safe to filter on.
+
+    A filter on a computed column is pushed below it, with a copy of the whole computation
+    for each mention of the column. No filter passes the explode of a single element.
+    """
+    others = [c for c in df.columns if c not in names]
+    return (df.select(*others, F.explode(F.array(F.struct(*names))).alias("_computed"))
+            .select(*others, "_computed.*"))
 
 
 def _path(name: str) -> str:
@@ -72,18 +87,6 @@ def _is_text_kind(kind: Column) -> Column:
     return (kind == "STRING") | kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
 
 
-def string_field(tree: Column, name: str) -> Column:
-    """A top-level field's text if it is a JSON string, else null."""
-    node = field(tree, name)
-    return F.when(json_type(node) == "STRING", F.try_variant_get(node, "$", "string"))
-
-
-def text_field(tree: Column, name: str) -> Column:
-    """A field as text: a string as is, a number as its decimal text, else null."""
-    node = field(tree, name)
-    return F.when(_is_text_kind(json_type(node)), F.try_variant_get(node, "$", "string"))
-
-
 def field_names(text: Column, tree: Column) -> Column:
     """All top-level names of a JSON object, sorted by code point; null otherwise."""
     return F.when(is_object(tree, text), F.sort_array(F.json_object_keys(text)))
@@ -100,8 +103,12 @@ def with_fields(df: DataFrame, tree: str, names) -> DataFrame:
 
 
 def picked_text(name: str) -> Column:
-    """After :func:`with_fields`: a string or number field as text, else null."""
-    return F.when(_is_text_kind(F.col("_kind_" + name)),
+    """After :func:`with_tree` and :func:`with_fields`: a string or number as text, else null.
+
+    Integers too long for the tree, which holds them as doubles, are taken from the text.
+    """
+    return F.when(F.col("_kind_" + name) == "DOUBLE",
+                  F.get_json_object("_text", _path(name))).when(_is_text_kind(F.col("_kind_" + name)),
                   F.try_variant_get(F.col("_node_" + name), "$", "string"))
 
 
@@ -124,12 +131,10 @@ def decode_messages(records: DataFrame, fields=DETAIL_FIELDS,
     other field in ``fields`` (snake case; null unless a JSON string) and ``reason``,
     null for a valid record. A valid record holds a JSON object with an id that is a
     string or number and a createTime that is a real local time. The JSON tree is
-    parsed once per record and each field is looked up once.
+    parsed once per record and each field is looked up once, also if the caller filters.
     """
     names = list(dict.fromkeys(["id", "createTime", *fields]))
-    df = records.withColumn("_text", value_text(F.col("value")))
-    df = df.withColumn("_tree", parse_tree(F.col("_text")))
-    df = with_fields(df, "_tree", names)
+    df = with_fields(with_tree(records), "_tree", names)
     cols = [picked_text("id").alias("id"), picked_string("createTime").alias("create_time"),
             F.coalesce(F.col("_kind_createTime") == "STRING", F.lit(False))
             .alias("_create_is_string"),
@@ -142,8 +147,9 @@ def decode_messages(records: DataFrame, fields=DETAIL_FIELDS,
               .when(F.col("id").isNull(), F.lit(REASON_BAD_ID))
               .when(~F.col("_create_is_string"), F.lit(REASON_BAD_TIME_TYPE))
               .when(F.col("event_time").isNull(), F.lit(REASON_BAD_TIME)))
-    return (df.withColumn("reason", reason)
-            .drop("_text", "_tree", "_create_is_string", "_is_object"))
+    df = (df.withColumn("reason", reason)
+          .drop("_text", "_tree", "_create_is_string", "_is_object"))
+    return computed_once(df, [c for c in df.columns if c not in records.columns])
 
 
 def snake(name: str) -> str:

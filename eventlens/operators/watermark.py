@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from eventlens.session import default_parallelism
 
-MAX_BUCKETS = 100_000
+ROWS_PER_BUCKET = 2_000_000
 
 
 def arrival_buckets(df: DataFrame, arrival: Column, buckets: int | None = None,
@@ -33,11 +33,11 @@ def arrival_buckets(df: DataFrame, arrival: Column, buckets: int | None = None,
     """Add a bucket index of consecutive arrival ranges with about equal row counts.
 
     Bounds are approximate quantiles of ``arrival`` (numeric), found in one
-    distributed pass; only ``buckets`` numbers come back to the driver.
+    distributed pass; only ``buckets`` numbers come back to the driver. By default there are
+    as many as keep each near ROWS_PER_BUCKET rows or below, and some for every task.
     """
     if buckets is None:
-        buckets = 4 * default_parallelism(df.sparkSession)
-    buckets = max(1, min(int(buckets), MAX_BUCKETS))
+        buckets = max(4 * default_parallelism(df.sparkSession), df.count() // ROWS_PER_BUCKET)
     keyed = df.withColumn("_arrival_key", arrival.cast("double"))
     splits = [float("-inf"), float("inf")]
     if buckets > 1:
@@ -70,7 +70,7 @@ def prefix_before(df: DataFrame, values: Mapping[str, Column], order: Sequence[C
 
     per_bucket = staged.groupBy("_bucket").agg(
         *[agg("_v_" + name).alias("_m_" + name) for name in values])
-    # One row per bucket: a single ordered window over at most MAX_BUCKETS rows.
+    # One row per bucket: a single ordered window over the few bucket rows.
     before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
         "_bucket", *[agg("_m_" + name).over(before_bucket).alias("_c_" + name)

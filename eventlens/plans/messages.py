@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.json import (DETAIL_FIELDS, ORDER_FIELDS, decode_messages, field,
-                                      field_names, json_type, parse_tree, picked_text, snake,
-                                      value_text, with_fields)
+from eventlens.functions.json import (DETAIL_FIELDS, ORDER_FIELDS, computed_once,
+                                      decode_messages, field_names, picked_string, picked_text,
+                                      snake, value_text, with_fields, with_tree)
 from eventlens.functions.time import parse_local_time_ms
 from eventlens.sinks.tables import materialize, split_quarantine
 
@@ -22,10 +22,7 @@ def decode_json_by_name(records: DataFrame, topic: str = DETAILS) -> DataFrame:
     Records that are not a JSON object (tombstones, truncated text) give nulls.
     """
     names = ["id", "createTime", "orderType", "orderDetail"]
-    text = value_text(F.col("value"))
-    df = records.where(F.col("topic") == topic).select(
-        "partition", "offset", text.alias("_text"))
-    df = with_fields(df.withColumn("_tree", parse_tree(F.col("_text"))), "_tree", names)
+    df = with_fields(with_tree(records.where(F.col("topic") == topic)), "_tree", names)
     return df.select("partition", "offset",
                      *[picked_text(n).alias(snake(n)) for n in names],
                      field_names(F.col("_text"), F.col("_tree")).alias("field_names"))
@@ -34,9 +31,7 @@ def decode_json_by_name(records: DataFrame, topic: str = DETAILS) -> DataFrame:
 def project_order_fields(records: DataFrame, topic: str = ORDERS) -> DataFrame:
     """id, createTime and orderId of each order record as text, plus the constant 1."""
     names = ["id", "createTime", "orderId"]
-    df = records.where(F.col("topic") == topic).select(
-        "partition", "offset", parse_tree(value_text(F.col("value"))).alias("_tree"))
-    df = with_fields(df, "_tree", names)
+    df = with_fields(with_tree(records.where(F.col("topic") == topic)), "_tree", names)
     return df.select("partition", "offset", *[picked_text(n).alias(snake(n)) for n in names],
                      F.lit(1).cast("int").alias("one"))
 
@@ -75,11 +70,9 @@ def decode_as_text(records: DataFrame) -> DataFrame:
 
 def parse_create_time(records: DataFrame, topics=(ORDERS, DETAILS)) -> DataFrame:
     """The createTime text of each message read at UTC+8 (null when not a real time)."""
-    tree = parse_tree(value_text(F.col("value")))
-    df = records.where(F.col("topic").isin(*topics)).select(
-        "topic", "partition", "offset", tree.alias("_tree"))
-    node = field(F.col("_tree"), "createTime")
-    df = df.where(json_type(node) == "STRING").withColumn(
-        "create_time", F.try_variant_get(node, "$", "string"))
-    return df.select("topic", "partition", "offset", "create_time",
+    df = with_fields(with_tree(records.where(F.col("topic").isin(*topics))), "_tree",
+                     ["createTime"])
+    df = df.withColumn("create_time", picked_string("createTime"))
+    df = computed_once(df.select("topic", "partition", "offset", "create_time"), ["create_time"])
+    return df.where("create_time is not null").select("topic", "partition", "offset", "create_time",
                      parse_local_time_ms(F.col("create_time")).alias("event_ms"))

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.json import parse_tree
+from eventlens.functions.json import decode_messages, with_tree
 from eventlens.operators.iteration import iterate_until
 from eventlens.functions.time import format_local_time, parse_local_time_ms
 from eventlens.operators.sequences import gap_sessions
@@ -150,7 +150,7 @@ def test_json_text_must_be_one_value(spark):
     # Made-up messages, most of them deliberately broken.
     texts = ['{"a":1}', ' {"a":1} ', '{"a":1}x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1', None]
     rows = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
-    got = rows.where(parse_tree(F.col("t")).isNotNull()).select("k").collect()
+    got = with_tree(rows, "t").where("_tree is not null").select("k").collect()
     assert sorted(r["k"] for r in got) == [0, 1]
 
 
@@ -158,3 +158,16 @@ def test_loop_of_twenty_million_steps(spark):
     rows = spark.createDataFrame([(20_000_000,), (3,), (-1,), (None,)], "v long")
     got = iterate_until(rows, "v", lambda v: v - 1, lambda v: v > 0).collect()
     assert sorted((r["final_value"], r["steps"]) for r in got) == [(-2, 1), (0, 3), (0, 20_000_000)]
+
+
+def test_long_number_ids_keep_their_digits_and_repeated_keys_are_invalid(spark):
+    # Made-up messages.
+    time = '"createTime":"2024-06-01 08:00:00"'
+    digits = "123456789012345678901234567890123456789012"
+    rows = spark.createDataFrame(
+        [(1, f'{{"id":{digits},{time}}}'), (2, f'{{"id":{digits[:-1]}3,{time}}}'),
+         (3, f'{{"id":"1","id":"2",{time}}}'), (4, f'{{"id":"1",{time}}}garbage'),
+         (5, f'{{"id":"1",{time}}},{{}}'), (6, f' {{"id":7,{time}}} ')], "k int, t string")
+    got = decode_messages(rows.select("k", F.col("t").cast("binary").alias("value")), ("id",))
+    assert {r["k"]: r["id"] for r in got.where("reason is null").collect()} == {
+        1: digits, 2: digits[:-1] + "3", 6: "7"}

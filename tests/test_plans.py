@@ -49,3 +49,11 @@ def test_top_n_limits_before_the_shuffle(spark, sf001):
 def test_fraud_lag_needs_one_shuffle(spark, sf001):
     plan = _plan(jobs.fraud_alerts(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+@pytest.mark.parametrize("job,topics", [(jobs.tumbling_type_counts, 1),
+                                        (jobs.order_detail_window_join, 2),
+                                        (jobs.parse_create_time, 1)])
+def test_each_message_is_parsed_once(spark, sf001, job, topics):
+    plan = _plan(job(spark, sf001)).split("== Optimized Logical Plan ==")[1]
+    assert plan.split("== Physical Plan ==")[0].count(".parseJson(") == topics, plan
