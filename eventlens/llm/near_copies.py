@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components, local_roots
 from eventlens.llm.meetings import meeting_groups
-from eventlens.llm.staging import broadcast_if_small, staged, without_documents
+from eventlens.llm.staging import broadcast_if_small, limit_batches, staged, without_documents
 from eventlens.llm.words import mixed, shingle_set
 
 SLOT_BITS = 20
@@ -90,7 +90,7 @@ def linked(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray
     holders[common] = 0
     end = np.repeat(starts + holders, np.diff(np.r_[starts, len(values)]))
     later = np.maximum(0, end - np.arange(len(values)) - 1)
-    for entries in np.array_split(np.flatnonzero(later), later.sum() // 4_000_000 + 1):
+    for entries in np.array_split(np.flatnonzero(later), later.sum() // 1_000_000 + 1):
         n = later[entries]
         first = np.repeat(entries, n)
         step = np.arange(len(first)) - np.repeat(np.cumsum(n) - n, n)
@@ -124,6 +124,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     copies of each other; rows that repeat a doc_id are one document. A row without doc_id
     takes the group of its equal copies, and is kept if it has none with an id.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     sets = staged(texts.mapInArrow(
         _described(words),

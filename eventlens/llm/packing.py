@@ -12,7 +12,7 @@ import json
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventlens.llm.staging import broadcast_if_small, staged
+from eventlens.llm.staging import broadcast_if_small, limit_batches, staged
 
 WINDOW = 2048
 END_ID = 1
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 200_000
+DOCUMENTS_AT_ONCE = 500
 
 # Splits text before it is merged into tokens, as byte-level BPE vocabularies of this
 # family define it.
@@ -56,7 +57,7 @@ class TokenBytes(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.special = [x["content"] for x in spec["added_tokens"]]
@@ -66,6 +67,10 @@ class TokenBytes(dict):
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                           special_tokens={})
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
     def _encoded(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
@@ -93,13 +98,20 @@ def _token_bytes(path: str) -> TokenBytes:
     return TokenBytes(path)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, so that the tokens of a whole batch never lie in memory."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+            yield batch.slice(k, DOCUMENTS_AT_ONCE)
+
+
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 
 
 def _cut(tokenizer: str, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, seen, part = _token_bytes(tokenizer), Counter(), TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                 ids = tokens.encode(text.as_py() or "") + END_ID.to_bytes(4, "little")
@@ -199,7 +211,7 @@ def _placed(places: dict[int, list[tuple[int, int, int]]]):
     firsts = {n: np.array([p[0] for p in spots]) for n, spots in places.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for doc_id, start, length, crc, total, ids, nth in zip(
                     *(batch.column(c).to_pylist() for c in
@@ -238,6 +250,7 @@ def packed_pieces(docs: DataFrame, tokenizer: str, keep_ids: bool = True) -> Dat
     Only doc_id and text are read. A null or empty text is its end id alone. Repeated rows
     and rows without doc_id are packed like any other.
     """
+    limit_batches(docs.sparkSession)
     pieces = staged(docs.select("doc_id", "text").mapInArrow(
         _cut(tokenizer, keep_ids), PIECE + ", part long, nth long"), "token-pieces")
     per_part = staged(pieces.groupBy("part", "length").agg(F.count("*").alias("n")),

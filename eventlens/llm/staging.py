@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.session import scratch_path
@@ -19,6 +19,20 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+ROWS_TO_PYTHON = 1000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand at most ROWS_TO_PYTHON rows at once to Python functions of this session.
+
+    Texts and token ids are long, and both sides hold a whole batch in memory. A lower
+    setting of the session stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= ROWS_TO_PYTHON:
+        spark.conf.set(key, ROWS_TO_PYTHON)
+
+
 BROADCAST_ROWS = 2_000_000
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.staging import staged, without_documents
+from eventlens.llm.staging import limit_batches, staged, without_documents
 
 EXAMPLES = 20_000  # labelled documents that the scores rest on, at most
 TERMS = 512
@@ -217,6 +217,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if there is no labelled one. Labels that are null or have no document are ignored, and
     repeated rows are scored alike.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     taught = (labels.where("toxic is not null").where(fold("doc_id") != 0)
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
