@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.plans import feed_demo, iteration, messages, orders, sessions, text, transactions
+from eventlens.sinks.tables import append_outputs
 from eventlens.sinks.topics import read_topic_folders, write_topic_folders
 from eventlens.session import scratch_path
 from eventlens.sources.topics import read_topics
@@ -33,8 +34,8 @@ def order_detail_window_join(spark, data_dir):
     return orders.order_detail_window_join(_order_feeds(spark, data_dir))
 
 
-def order_type_counts(spark, data_dir):
-    return orders.order_type_counts(_order_feeds(spark, data_dir))
+def order_type_counts(spark, data_dir, output: str | None = None):
+    return orders.order_type_counts(_order_feeds(spark, data_dir), output=output)
 
 
 def idle_source_counts(spark, data_dir):
@@ -61,12 +62,12 @@ def lateness_status(spark, data_dir):
     return orders.lateness_status_table(_feed(spark, data_dir, ["order-details"]))
 
 
-def order_ids_with_late(spark, data_dir):
-    return orders.order_ids_with_late(_feed(spark, data_dir, ["order-details"]))
+def order_ids_with_late(spark, data_dir, output: str | None = None):
+    return orders.order_ids_with_late(_feed(spark, data_dir, ["order-details"]), output)
 
 
-def order_id_list_revisions(spark, data_dir):
-    return orders.order_id_list_revisions(_feed(spark, data_dir, ["order-details"]))
+def order_id_list_revisions(spark, data_dir, output: str | None = None):
+    return orders.order_id_list_revisions(_feed(spark, data_dir, ["order-details"]), output)
 
 
 def too_late_details(spark, data_dir):
@@ -77,8 +78,8 @@ def labelled_output(spark, data_dir):
     return orders.labelled_output(_feed(spark, data_dir, ["order-details"]))
 
 
-def feed_late_audit(spark, data_dir):
-    return orders.feed_late_audit(_order_feeds(spark, data_dir))
+def feed_late_audit(spark, data_dir, output: str | None = None):
+    return orders.feed_late_audit(_order_feeds(spark, data_dir), output=output)
 
 
 def detail_word_counts(spark, data_dir):
@@ -149,8 +150,9 @@ def write_topic_messages(spark, data_dir, path: str | None = None):
 
 # -- order feed producer ------------------------------------------------------------
 
-def encode_order_feed(spark, data_dir):
-    return feed_demo.encode_order_feed(read_table(spark, data_dir, "order_ticks"))
+def encode_order_feed(spark, data_dir, output: str | None = None):
+    """Publish the scheduled orders to a folder per topic; returns what was published."""
+    return feed_demo.publish_order_feed(read_table(spark, data_dir, "order_ticks"), output)
 
 
 def order_type_counts_from_ticks(spark, data_dir):
@@ -167,8 +169,11 @@ def _txns(spark, data_dir):
     return read_table(spark, data_dir, "transactions")
 
 
-def fraud_alerts(spark, data_dir):
-    return transactions.fraud_alerts(_txns(spark, data_dir))
+def fraud_alerts(spark, data_dir, output: str | None = None):
+    """Small-then-large alerts, appended to the table alerts below ``output``."""
+    alerts = transactions.fraud_alerts(_txns(spark, data_dir))
+    return append_outputs({"alerts": alerts},
+                          output or scratch_path(spark, "fraud-alerts"))["alerts"]
 
 
 def fraud_alerts_event_time(spark, data_dir):

@@ -47,10 +47,15 @@ def encode_order_feed(ticks: DataFrame, offset: str = DEFAULT_OFFSET) -> DataFra
 
 
 def publish_order_feed(ticks: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the encoded messages as keyless records into a folder per topic."""
+    """Write the messages as keyless records into a folder per topic below ``path``.
+
+    Returns the written messages with the columns of :func:`encode_order_feed`.
+    """
     feed = encode_order_feed(ticks)
     target = path or scratch_path(ticks.sparkSession, "order-feed")
-    return write_topic_folders(feed, target, timestamp="send_at")
+    written = write_topic_folders(feed, target, timestamp="send_at")
+    return written.select("topic", "tick_id", F.col("value").cast("string").alias("value"),
+                          F.col("timestamp").alias("send_at"))
 
 
 def feed_as_records(feed: DataFrame) -> DataFrame:

@@ -5,6 +5,10 @@ Two topics carry JSON messages: ``orders`` ({id, createTime, orderId}) and
 createTime read as local time at UTC+8; arrival order is the broker timestamp, then
 topic, partition and offset. Each job takes the topic records as a DataFrame (or a
 data folder) and returns a DataFrame; times are epoch milliseconds.
+
+Jobs with several outputs append them as tables below the folder ``output``, by default a
+fresh one under the checkpoint folder, and return the rows of their main table. Invalid
+records go to the table ``quarantine``, as received and with the reason.
 """
 
 from __future__ import annotations
@@ -16,7 +20,8 @@ from eventlens.functions.json import DETAIL_FIELDS, ORDER_FIELDS, decode_message
 from eventlens.operators.watermark import max_before, watermark_before
 from eventlens.operators.windows import (LATE_ACCEPTED, ON_TIME, TOO_LATE, lateness_status,
                                          window_join, window_start_ms)
-from eventlens.sinks.tables import materialize, split_quarantine, write_labelled
+from eventlens.sinks.tables import (append_outputs, materialize, split_quarantine,
+                                    write_labelled)
 from eventlens.session import scratch_path
 from eventlens.tables import table_path
 
@@ -65,17 +70,22 @@ def valid_details(records: DataFrame, need_type: bool = True) -> DataFrame:
     return df
 
 
+def _needing(decoded: DataFrame, *texts: str) -> DataFrame:
+    """Decoded records that are also invalid if one of these fields is no string."""
+    return decoded.withColumn("reason", F.coalesce(
+        "reason", *[F.when(F.col(c).isNull(), F.lit(f"{c} missing or not a string"))
+                    for c in texts]))
+
+
 def staged_details(records: DataFrame, name: str = "details") -> tuple[DataFrame, DataFrame]:
     """Decode the details topic once, quarantine invalid records with a reason.
 
     Records whose orderType is not a string are quarantined too, since every
     per-type job needs it. Returns (valid, quarantined), both read from a staged table.
     """
-    decoded = decoded_details(records).withColumn(
-        "reason", F.coalesce(F.col("reason"), F.when(F.col("order_type").isNull(),
-                                                     F.lit("orderType missing or not a string"))))
+    decoded = _needing(decoded_details(records), "order_type")
     keep = ["topic", "partition", "offset", "timestamp", "id", "create_time", "order_type",
-            "order_detail", "event_ms", "reason"]
+            "order_detail", "event_ms", "reason", "key", "value"]
     return split_quarantine(decoded.select(*keep), name)
 
 
@@ -94,26 +104,28 @@ def order_detail_window_join(records: DataFrame, size_ms: int = JOIN_WINDOW_MS)
                         F.lit(1).cast("int").alias("one"), "window_start")
 
 
-def _both_feeds_valid(records: DataFrame, extra=()) -> DataFrame:
-    """Valid orders (with a string orderId) and details (string type and detail), merged."""
-    orders = decoded_orders(records).where(
-        F.col("reason").isNull() & F.col("order_id").isNotNull())
-    details = decoded_details(records).where(
-        F.col("reason").isNull() & F.col("order_type").isNotNull()
-        & F.col("order_detail").isNotNull())
-    cols = ["topic", "partition", "offset", "timestamp", "id", "event_ms", *extra]
-    return (orders.select(*cols, F.lit(None).cast("string").alias("order_type"))
-            .unionByName(details.select(*cols, "order_type")))
+def staged_feeds(records: DataFrame, name: str, extra=()) -> tuple[DataFrame, DataFrame]:
+    """Decode both topics once: (valid orders and details, quarantined records).
+
+    Orders need a string orderId, details a string orderType and orderDetail.
+    """
+    orders = _needing(decoded_orders(records), "order_id")
+    details = _needing(decoded_details(records), "order_type", "order_detail")
+    cols = ["topic", "partition", "offset", "timestamp", "id", "event_ms", "reason", "key",
+            "value", *extra]
+    return split_quarantine(
+        orders.select(*cols, F.lit(None).cast("string").alias("order_type"))
+        .unionByName(details.select(*cols, "order_type")), name)
 
 
-def kept_by_join_watermark(merged: DataFrame, delay_ms: int = JOIN_DELAY_MS,
-                           size_ms: int = JOIN_WINDOW_MS, buckets: int | None = None,
-                           arrival_order=ARRIVAL_BOTH) -> DataFrame:
-    """Keep the records whose join window is still open when they arrive.
+def tag_join_late(merged: DataFrame, delay_ms: int = JOIN_DELAY_MS,
+                  size_ms: int = JOIN_WINDOW_MS, buckets: int | None = None,
+                  arrival_order=ARRIVAL_BOTH) -> DataFrame:
+    """Add ``join_late``: whether a record's join window had closed when it arrived.
 
     Each topic's watermark is its largest earlier event time minus the delay; the join
     watermark is the smaller of the two and exists once both topics have one. A
-    record whose window ends at or before it is dropped.
+    record whose window ends at or before it is late.
     """
     with_max = max_before(
         merged,
@@ -124,7 +136,7 @@ def kept_by_join_watermark(merged: DataFrame, delay_ms: int = JOIN_DELAY_MS,
     join_wm = F.when(F.col("_max_orders").isNotNull() & F.col("_max_details").isNotNull(),
                      join_wm)
     window_end = window_start_ms(F.col("event_ms"), size_ms) + F.lit(size_ms)
-    return (with_max.where(join_wm.isNull() | (window_end > join_wm))
+    return (with_max.withColumn("join_late", F.coalesce(window_end <= join_wm, F.lit(False)))
             .drop("_max_orders", "_max_details"))
 
 
@@ -154,17 +166,24 @@ def pair_counts(kept: DataFrame, join_ms: int = JOIN_WINDOW_MS,
 
 def order_type_counts(records: DataFrame, delay_ms: int = JOIN_DELAY_MS,
                       join_ms: int = JOIN_WINDOW_MS, count_ms: int = COUNT_WINDOW_MS,
-                      buckets: int | None = None, arrival_order=ARRIVAL_BOTH) -> DataFrame:
+                      buckets: int | None = None, arrival_order=ARRIVAL_BOTH,
+                      output: str | None = None) -> DataFrame:
     """Join orders and details per id in 5 s windows, then count pairs per type and 10 s.
 
-    The count window holds whole join windows, so no joined pair can be late for it:
-    the second ("join late") output of the count is empty by construction.
+    Appends the tables results, quarantine and "join late". The count window holds whole
+    join windows, so no joined pair is late for it; what the counts miss are the records
+    that arrived after their join window had closed, and those make up "join late".
     """
     extra = [c for c in arrival_order if c not in ARRIVAL_BOTH]
     # Decode once: the watermark reads the valid records in three passes.
-    merged = materialize(_both_feeds_valid(records, extra), "order-feeds")
-    kept = kept_by_join_watermark(merged, delay_ms, join_ms, buckets, arrival_order)
-    return pair_counts(kept, join_ms, count_ms)
+    merged, invalid = staged_feeds(records, "order-feeds", extra)
+    tagged = materialize(tag_join_late(merged, delay_ms, join_ms, buckets, arrival_order),
+                         "join-lateness", ["join_late"])
+    return append_outputs(
+        {"results": pair_counts(tagged.where("not join_late"), join_ms, count_ms),
+         "join late": tagged.where("join_late").drop("join_late", *extra),
+         "quarantine": invalid.drop("id", "event_ms", "order_type", *extra)},
+        output or scratch_path(records.sparkSession, "order-type-counts"))["results"]
 
 
 IDLE_AFTER_MS = 120_000
@@ -173,7 +192,7 @@ IDLE_AFTER_MS = 120_000
 def kept_with_idle_inputs(merged: DataFrame, feed_start_ms: int, delay_ms: int = JOIN_DELAY_MS,
                           size_ms: int = JOIN_WINDOW_MS, idle_ms: int = IDLE_AFTER_MS,
                           buckets: int | None = None) -> DataFrame:
-    """Like :func:`kept_by_join_watermark`, but a silent topic stops holding results back.
+    """Records whose join window is open on arrival; a silent topic holds no result back.
 
     A topic is idle at a record that arrives more than ``idle_ms`` after its latest earlier
     one or, if it has none, after the feed began. The join watermark is the smaller one of
@@ -213,7 +232,7 @@ def idle_source_counts(records: DataFrame, idle_ms: int = IDLE_AFTER_MS,
     """The join-and-count where a topic silent for over ``idle_ms`` no longer holds the
     watermark back, so windows close on the active topic alone (and late rows of the
     silent one are dropped against it)."""
-    merged = materialize(_both_feeds_valid(records), "idle-feeds")
+    merged, _ = staged_feeds(records, "idle-feeds")
     start = (records.where(F.col("topic").isin(ORDERS, DETAILS))
              .agg(F.min(F.unix_millis("timestamp"))).first()[0])
     kept = kept_with_idle_inputs(merged, start or 0, delay_ms, join_ms, idle_ms, buckets)
@@ -302,10 +321,20 @@ def accepted_id_lists(tagged: DataFrame, size_ms: int = LATE_WINDOW_MS) -> DataF
     return _id_lists(accepted, size_ms)
 
 
-def order_ids_with_late(records: DataFrame, **params) -> DataFrame:
-    """Per-type id lists per window, revised for late rows; too-late rows set aside."""
-    size_ms = params.get("size_ms", LATE_WINDOW_MS)
-    return accepted_id_lists(tagged_details(records, "ids-with-late", **params), size_ms)
+def order_ids_with_late(records: DataFrame, output: str | None = None, **params) -> DataFrame:
+    """Per-type id lists per window, with the ids that came late but in time.
+
+    Appends the tables results, late (the records past the allowed lateness, unchanged)
+    and quarantine.
+    """
+    details, invalid = staged_details(records, "ids-with-late")
+    tagged = materialize(tag_lateness(details, **params), "details-by-status", ["status"])
+    return append_outputs(
+        {"results": accepted_id_lists(tagged, params.get("size_ms", LATE_WINDOW_MS)),
+         "late": too_late_rows(tagged),
+         "quarantine": invalid.select("topic", "partition", "offset", "timestamp", "reason",
+                                      "key", "value")},
+        output or scratch_path(records.sparkSession, "order-ids-with-late"))["results"]
 
 
 def too_late_rows(tagged: DataFrame) -> DataFrame:
@@ -354,9 +383,13 @@ def id_list_revisions(tagged: DataFrame, size_ms: int = LATE_WINDOW_MS) -> DataF
                       "revision", "ids", F.size("ids").cast("bigint").alias("n_ids"))
 
 
-def order_id_list_revisions(records: DataFrame, **params) -> DataFrame:
-    size_ms = params.get("size_ms", LATE_WINDOW_MS)
-    return id_list_revisions(tagged_details(records, "id-revisions", **params), size_ms)
+def order_id_list_revisions(records: DataFrame, output: str | None = None,
+                            **params) -> DataFrame:
+    """Every list as it was emitted, appended to the table revisions; none is taken back."""
+    revisions = id_list_revisions(tagged_details(records, "id-revisions", **params),
+                                  params.get("size_ms", LATE_WINDOW_MS))
+    return append_outputs({"revisions": revisions}, output or scratch_path(
+        records.sparkSession, "order-id-lists"))["revisions"]
 
 
 def labelled_results(tagged: DataFrame, size_ms: int = LATE_WINDOW_MS) -> DataFrame:
@@ -382,10 +415,11 @@ def labelled_output(records: DataFrame, path: str | None = None, **params) -> Da
 
 
 def feed_late_audit(records: DataFrame, delay_ms: int = JOIN_DELAY_MS,
-                    size_ms: int = JOIN_WINDOW_MS, buckets: int | None = None) -> DataFrame:
+                    size_ms: int = JOIN_WINDOW_MS, buckets: int | None = None,
+                    output: str | None = None) -> DataFrame:
     """Records of each join input that arrive after their window closed (zero lateness).
 
-    Each topic is audited alone against its own watermark. Both topics go through one
+    They are appended to the table late, the second output beside the join itself. Each topic is audited alone against its own watermark. Both topics go through one
     pass: a per-topic maximum is carried as two columns over the merged arrival order.
     """
     base = ["topic", "partition", "offset", "timestamp", "id", "create_time", "event_ms"]
@@ -402,6 +436,7 @@ def feed_late_audit(records: DataFrame, delay_ms: int = JOIN_DELAY_MS,
         F.col("_max_details"))
     window_end = window_start_ms(F.col("event_ms"), size_ms) + F.lit(size_ms)
     late = with_max.where(own_max.isNotNull() & (window_end <= own_max - F.lit(delay_ms)))
-    return late.select("topic", "partition", "offset", F.col("timestamp").alias("arrival"),
+    late = late.select("topic", "partition", "offset", F.col("timestamp").alias("arrival"),
                        "id", "create_time")
-
+    return append_outputs({"late": late}, output or scratch_path(
+        records.sparkSession, "feed-late-audit"))["late"]

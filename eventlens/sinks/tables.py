@@ -8,7 +8,8 @@ raw messages again in every pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def materialize(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> D
     """Write to a fresh folder under the shared checkpoint folder and read it back."""
     path = scratch_path(df.sparkSession, name)
     write_table(df, path, partition_by)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def split_quarantine(decoded: DataFrame, name: str,
@@ -38,11 +39,17 @@ def split_quarantine(decoded: DataFrame, name: str,
     """Stage decoded records once, split into valid rows and quarantined rows.
 
     One write, partitioned by outcome: readers of the valid side prune the
-    quarantine away at the file listing. Quarantined rows keep their reason.
+    quarantine away at the file listing. Quarantined rows keep their reason and, where
+    ``decoded`` has them, the key and value they came with.
     """
+    original = [c for c in ("key", "value") if c in decoded.columns]
+    decoded = decoded.select(
+        *[c for c in decoded.columns if c not in original],
+        *[F.when(F.col(reason_col).isNotNull(), F.col(c)).alias(c) for c in original])
     outcome = F.when(F.col(reason_col).isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     staged = materialize(decoded.withColumn("_outcome", outcome), name, ["_outcome"])
-    valid = staged.where(F.col("_outcome") == "valid").drop("_outcome", reason_col)
+    valid = staged.where(F.col("_outcome") == "valid").drop(
+        "_outcome", reason_col, *original)
     quarantined = staged.where(F.col("_outcome") == "quarantine").drop("_outcome")
     return valid, quarantined
 
@@ -51,3 +58,17 @@ def write_labelled(df: DataFrame, path: str, label_col: str = "label") -> DataFr
     """Deliver several outputs into one table partitioned by their label."""
     write_table(df, path, [label_col])
     return df.sparkSession.read.parquet(path)
+
+
+def append_outputs(outputs: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Append each output of a job to the table of its name below ``folder``.
+
+    Every call adds one partition ``run=<id>`` per table and changes no earlier one, so
+    a table collects the rows of all runs. Returns the rows that this call wrote.
+    """
+    run, written = uuid.uuid4().hex[:12], {}
+    for name, df in outputs.items():
+        path = f"{folder.rstrip('/')}/{name}/run={run}"
+        write_table(df, path)
+        written[name] = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written

@@ -8,13 +8,20 @@ import io
 import pytest
 
 from eventlens import jobs
+from eventlens.plans import transactions
+from eventlens.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "FlatMapCoGroupsInPandas", "PythonUDF")
 
+
+def alerts_before_writing(spark, data_dir):
+    return transactions.fraud_alerts(read_table(spark, data_dir, "transactions"))
+
+
 BATCH_JOBS = [
     jobs.order_detail_window_join, jobs.tumbling_type_counts, jobs.tumbling_id_lists,
-    jobs.fraud_alerts, jobs.fraud_alerts_event_time, jobs.account_amount_sums,
+    alerts_before_writing, jobs.fraud_alerts_event_time, jobs.account_amount_sums,
     jobs.account_session_totals, jobs.account_window_totals, jobs.smallest_two_per_account,
     jobs.session_sums, jobs.word_count, jobs.top_words_per_source, jobs.decode_json_by_name,
     jobs.split_amounts, jobs.calendar_columns,
@@ -47,7 +54,7 @@ def test_top_n_limits_before_the_shuffle(spark, sf001):
 
 
 def test_fraud_lag_needs_one_shuffle(spark, sf001):
-    plan = _plan(jobs.fraud_alerts(spark, sf001))
+    plan = _plan(alerts_before_writing(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1, plan
 
 
