@@ -1,90 +1,101 @@
 """Per-key sequence operators that stay parallel when one key is hot.
 
-A per-key ordered window (``partitionBy(key).orderBy(time)``) sends every row of a
-key to one task; one account or device holding a third of all rows would stall the
-job. These operators split each key by time buckets instead and repair the bucket
-edges exactly:
-
-* :func:`lag_within` gives each row its predecessor when the predecessor is at most
-  ``horizon`` earlier. Rows in the last ``horizon`` of a bucket are copied into the
-  next bucket (a halo), so the first rows of a bucket still see their predecessor;
-  the copies are dropped afterwards. Extra rows: ``horizon / bucket`` of the input.
-* :func:`gap_sessions` labels gap-separated sessions. Whether a row opens a session
-  depends only on its predecessor within the gap (a halo lag); which session a row
-  belongs to is the latest opening at or before it, found inside the bucket or
-  carried from earlier buckets of the same key through a small per-bucket table.
+A per-key ordered window (``partitionBy(key).orderBy(time)``) sends every row of a key to
+one task. Most keys are small enough for that. A key with more than ``hot_rows`` rows is
+cut into parts of consecutive time instead, each with about that many rows or fewer, and
+what the first rows of a part need from earlier ones comes from a table with one row per
+part. Rows with the same key and the same time always share a part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.watermark import ROWS_PER_BUCKET, arrival_buckets
 
-def _bucket_of(time_units: Column, bucket: int) -> Column:
-    return F.floor(time_units / F.lit(bucket)).cast("bigint")
 
+def _join_on(rows: DataFrame, table: DataFrame, names: Sequence[str], how: str) -> DataFrame:
+    """Join by columns of the same names, where null equals null; ``table``'s go away."""
+    table = table.withColumnsRenamed({c: f"_on_{c}" for c in names})
+    same = reduce(Column.__and__, [rows[c].eqNullSafe(table[f"_on_{c}"]) for c in names])
+    return rows.join(table, same, how).drop(*[f"_on_{c}" for c in names])
 
-def with_halo(df: DataFrame, time_units: Column, bucket: int, horizon: int,
-              bucket_col: str = "_tb", halo_col: str = "_halo") -> DataFrame:
-    """Rows tagged with their time bucket, plus halo copies in the following bucket.
 
-    ``time_units`` is an integer time (micro- or milliseconds); ``bucket`` and
-    ``horizon`` are in the same units, with ``horizon <= bucket``.
+def with_parts(df: DataFrame, keys: Sequence[str], time_units: Column,
+               hot_rows: int = ROWS_PER_BUCKET) -> tuple[DataFrame, bool]:
+    """Add ``_t``, the time, and ``_part``: -1, or the part of a hot key that a row is in.
+
+    Also tells whether any key can be hot. At most one key in ``hot_rows`` rows is, so the
+    table of hot keys is small enough for a broadcast.
     """
-    if horizon > bucket:
-        raise ValueError("the bucket must be at least as long as the horizon")
-    b = _bucket_of(time_units, bucket)
-    own = df.withColumn(bucket_col, b).withColumn(halo_col, F.lit(False))
-    near_end = time_units >= (b + F.lit(1)) * F.lit(bucket) - F.lit(horizon)
-    copies = (df.where(near_end).withColumn(bucket_col, b + F.lit(1))
-              .withColumn(halo_col, F.lit(True)))
-    return own.unionByName(copies)
-
-
-def lag_within(df: DataFrame, keys: Sequence[str], time_units: Column, order: Sequence[Column],
-               carry: Sequence[str], horizon: int, bucket: int, prefix: str = "prev_",
-               keep_bucket: bool = False) -> DataFrame:
-    """Attach the previous row's ``carry`` columns, per key, in ``order``.
-
-    The predecessor is exact whenever it is less than ``horizon`` earlier in
-    ``time_units``; otherwise it may be reported as missing (null). Callers use it only
-    for rules that ignore older predecessors. ``order`` must start with the time.
+    df = df.withColumn("_t", time_units)
+    n = df.count()
+    if n <= hot_rows:
+        return df.withColumn("_part", F.lit(-1)), False
+    hot = (df.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > hot_rows)
+           .select(*keys, F.lit(True).alias("_hot")))
+    parts = arrival_buckets(df, F.col("_t"), -(-n // hot_rows), out="_part")
+    return (_join_on(parts, F.broadcast(hot), keys, "left")
+            .withColumn("_part", F.when(F.col("_hot"), F.col("_part")).otherwise(-1))
+            .drop("_hot")), True
+
+
+def _with_previous(rows: DataFrame, split: bool, keys: Sequence[str], order: Sequence[Column],
+                   carry: Sequence[str]) -> DataFrame:
+    """Add ``_prev``, a struct of the previous row's ``carry`` columns and ``_t``."""
+    row = F.struct(*carry, "_t")
+    lagged = rows.withColumn(
+        "_prev", F.lag(row).over(Window.partitionBy(*keys, "_part").orderBy(*order)))
+    if not split:
+        return lagged
+    last = (rows.where("_part >= 0").groupBy(*keys, "_part")
+            .agg(F.max_by(row, F.struct(*order)).alias("_last")))
+    before = last.select(*keys, "_part", F.lag("_last").over(
+        Window.partitionBy(*keys).orderBy("_part")).alias("_before"))
+    return (_join_on(lagged, before, [*keys, "_part"], "left")
+            .withColumn("_prev", F.coalesce("_prev", "_before")).drop("_before"))
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], time_units: Column,
+                  order: Sequence[Column], carry: Sequence[str],
+                  hot_rows: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``_t``, the row's time, and ``_prev``: ``carry`` and ``_t`` of the row before it.
+
+    "Before" is per key in ``order``, which must start with the time; the first row of a
+    key has a null ``_prev``.
     """
-    staged = with_halo(df.withColumn("_t", time_units), F.col("_t"), bucket, horizon)
-    w = Window.partitionBy(*keys, "_tb").orderBy(*order, F.col("_halo").desc())
-    prev = F.lag(F.struct(*[F.col(c) for c in carry], F.col("_t").alias("_t"))).over(w)
-    out = staged.withColumn("_prev", prev).where(~F.col("_halo"))
-    cols = [F.col("_prev")[c].alias(prefix + c) for c in carry]
-    cols.append(F.col("_prev")["_t"].alias(prefix + "_t"))
-    out = out.select("*", *cols).drop("_prev", "_halo")
-    return out if keep_bucket else out.drop("_tb")
+    rows, split = with_parts(df, keys, time_units, hot_rows)
+    return _with_previous(rows, split, keys, order, carry).drop("_part")
 
 
 def gap_sessions(df: DataFrame, keys: Sequence[str], time_units: Column,
-                 order: Sequence[Column], gap: int, bucket: int,
-                 out: str = "session_start") -> DataFrame:
+                 order: Sequence[Column], gap: int, out: str = "session_start",
+                 hot_rows: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add the start time of each row's session.
 
     Per key, rows sorted by time form sessions: a row more than ``gap`` after the
-    previous row opens a new session; rows exactly ``gap`` apart share one.
+    previous row opens a new session; rows exactly ``gap`` apart share one. A row
+    without a time has no session start.
     """
-    bucket = max(bucket, gap)
-    lagged = lag_within(df, keys, time_units, order, [], gap, bucket, prefix="_p",
-                        keep_bucket=True)
-    # The rows keep their own bucket column, so the next window reuses the shuffle.
-    opens = lagged.withColumn(
-        "_opens", F.col("_p_t").isNull() | (F.col("_t") - F.col("_p_t") > F.lit(gap)))
-    in_bucket = (Window.partitionBy(*keys, "_tb").orderBy(*order)
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = opens.withColumn("_local", F.max(F.when(F.col("_opens"), F.col("_t"))).over(in_bucket))
-    # One row per key and bucket holding rows: its latest opening, carried forward.
-    per_bucket = local.groupBy(*keys, "_tb").agg(
-        F.max(F.when(F.col("_opens"), F.col("_t"))).alias("_last_open"))
-    earlier = Window.partitionBy(*keys).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*keys, "_tb", F.max("_last_open").over(earlier).alias("_carry"))
-    joined = local.join(carried, [*keys, "_tb"], "left")
-    return (joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
-            .drop("_p_t", "_opens", "_tb", "_local", "_carry", "_t"))
+    rows, split = with_parts(df, keys, time_units, hot_rows)
+    lagged = _with_previous(rows, split, keys, order, [])
+    previous = F.col("_prev")["_t"]
+    opened = lagged.withColumn("_open", F.when(
+        previous.isNull() | (F.col("_t") - previous > F.lit(gap)), F.col("_t"))).drop("_prev")
+    so_far = (Window.partitionBy(*keys, "_part").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    started = opened.withColumn(out, F.max("_open").over(so_far))
+    if split:
+        latest = (opened.where("_part >= 0").groupBy(*keys, "_part")
+                  .agg(F.max("_open").alias("_latest")))
+        earlier = (Window.partitionBy(*keys).orderBy("_part")
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        carried = latest.select(*keys, "_part", F.max("_latest").over(earlier).alias("_carried"))
+        started = (_join_on(started, carried, [*keys, "_part"], "left")
+                   .withColumn(out, F.coalesce(out, "_carried")).drop("_carried"))
+    return (started.withColumn(out, F.when(F.col("_t").isNotNull(), F.col(out)))
+            .drop("_t", "_part", "_open"))

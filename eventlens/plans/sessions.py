@@ -16,15 +16,14 @@ from eventlens.operators.sequences import gap_sessions
 SESSION_GAP_MS = 3
 
 
-def session_sums(events: DataFrame, gap_ms: int = SESSION_GAP_MS,
-                 bucket_ms: int = 3_600_000) -> DataFrame:
+def session_sums(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """One row per session: bounds, summed n, event count, first-arriving event time.
 
-    Sessions are labelled with per-key time buckets and a gap-wide halo, so one hot
-    key is spread over many tasks; the per-session sums then use partial aggregation.
+    A hot key's rows are labelled with their sessions in many tasks, and the sums per
+    session then use partial aggregation.
     """
     labelled = gap_sessions(events, ["session_key"], F.col("ts_ms"),
-                            [F.col("ts_ms"), F.col("seq")], gap_ms, bucket_ms,
+                            [F.col("ts_ms"), F.col("seq")], gap_ms,
                             out="session_start")
     sessions = labelled.groupBy("session_key", "session_start").agg(
         F.sum("n").alias("total"), F.count(F.lit(1)).alias("events"),

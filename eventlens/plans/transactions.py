@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import (DEFAULT_OFFSET, epoch_seconds, format_local_time,
                                       local_date, month_before)
 from eventlens.operators.ranking import rank_desc, top_n_per_group
-from eventlens.operators.sequences import gap_sessions, lag_within
+from eventlens.operators.sequences import gap_sessions, with_previous
+from eventlens.operators.watermark import ROWS_PER_BUCKET
 
 # Alert rule defaults: a transaction below 1.00 directly followed, within one
 # minute, by one above 500.00 raises an alert.
@@ -27,7 +28,8 @@ US = 1_000_000
 def small_then_large(txns: DataFrame, clock: str = "received_at",
                      order: tuple[str, ...] = ("received_at", "txn_id"),
                      small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT,
-                     expiry_s: int = FLAG_EXPIRY_S, bucket_s: int = 3600) -> DataFrame:
+                     expiry_s: int = FLAG_EXPIRY_S,
+                     hot_rows: int = ROWS_PER_BUCKET) -> DataFrame:
     """Alerts of the small-then-large rule, per account, in the given row order.
 
     Per account, in ``order``: a flagged account alerts on an amount above ``large``;
@@ -35,16 +37,15 @@ def small_then_large(txns: DataFrame, clock: str = "received_at",
     rows ``expiry_s`` or more after it was set on ``clock``. So a row alerts exactly
     when its amount is above ``large``, its direct predecessor's is below ``small``,
     and the predecessor is less than ``expiry_s`` earlier: a lag, with no state
-    machine. The lag is computed per account and time bucket, with a halo of
-    ``expiry_s``, so a hot account is spread over many tasks.
+    machine. An account with more than ``hot_rows`` rows is spread over many tasks.
     """
     t = F.unix_micros(F.col(clock))
-    lagged = lag_within(txns, ["account_id"], t, [F.col(c) for c in order],
-                        ["txn_id", "amount"], expiry_s * US, bucket_s * US, prefix="prev_")
-    alert = ((F.col("amount") > F.lit(large)) & (F.col("prev_amount") < F.lit(small))
-             & (F.col("_t") - F.col("prev__t") < F.lit(expiry_s * US)))
+    lagged = with_previous(txns, ["account_id"], t, [F.col(c) for c in order],
+                           ["txn_id", "amount"], hot_rows)
+    alert = ((F.col("amount") > F.lit(large)) & (F.col("_prev.amount") < F.lit(small))
+             & (F.col("_t") - F.col("_prev._t") < F.lit(expiry_s * US)))
     return lagged.where(alert).select(
-        "account_id", "txn_id", "received_at", F.col("prev_txn_id").alias("flag_txn_id"),
+        "account_id", "txn_id", "received_at", F.col("_prev.txn_id").alias("flag_txn_id"),
         "amount")
 
 
@@ -84,13 +85,11 @@ def account_amount_sums(txns: DataFrame) -> DataFrame:
                       F.col("_first.ts").alias("first_ts"))
 
 
-def account_session_totals(txns: DataFrame, gap_s: int = 1800,
-                           bucket_s: int | None = None) -> DataFrame:
+def account_session_totals(txns: DataFrame, gap_s: int = 1800) -> DataFrame:
     """Per account, sum amounts over sessions of transaction time split by ``gap_s``."""
-    bucket_s = bucket_s or max(6 * 3600, 8 * gap_s)
     t = F.unix_micros(F.col("ts"))
     labelled = gap_sessions(txns, ["account_id"], t, [F.col("ts"), F.col("txn_id")],
-                            gap_s * US, bucket_s * US, out="_start_us")
+                            gap_s * US, out="_start_us")
     sessions = labelled.groupBy("account_id", "_start_us").agg(
         F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("n_rows"),
         F.max("ts").alias("_last"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.json import decode_messages, with_tree
 from eventlens.operators.iteration import iterate_until
 from eventlens.functions.time import format_local_time, parse_local_time_ms
-from eventlens.operators.sequences import gap_sessions
+from eventlens.operators.sequences import gap_sessions, with_parts
 from eventlens.plans import iteration, text, transactions
 from eventlens.plans.sessions import session_sums
 
@@ -74,8 +74,8 @@ def test_fraud_rule_random_hot_account(spark):
         spec.append((acct, amount, rnd.randint(0, 4 * 3600)))
     rows = _txn_rows(spec)
     df = spark.createDataFrame(rows, SCHEMA)
-    # Small buckets put many bucket edges inside the data.
-    got = transactions.small_then_large(df, bucket_s=120).select(
+    # A low limit cuts the hot account into many parts.
+    got = transactions.small_then_large(df, hot_rows=70).select(
         "account_id", "txn_id", "flag_txn_id").collect()
     assert sorted(tuple(r) for r in got) == _state_machine(rows)
 
@@ -98,7 +98,8 @@ def test_bucketed_sessions_equal_plain_sessions(spark):
         key = "hot" if rnd.random() < 0.5 else f"k{rnd.randint(1, 9)}"
         rows.append((seq, key, t + rnd.randint(-5, 5)))
     df = spark.createDataFrame(rows, "seq BIGINT, k STRING, t BIGINT")
-    labelled = gap_sessions(df, ["k"], F.col("t"), [F.col("t"), F.col("seq")], 3, 40, "start")
+    labelled = gap_sessions(df, ["k"], F.col("t"), [F.col("t"), F.col("seq")], 3, "start",
+                            hot_rows=250)
     w = Window.partitionBy("k").orderBy("t", "seq")
     opens = F.when(F.lag("t").over(w).isNull() | (F.col("t") - F.lag("t").over(w) > 3),
                    F.col("t"))
@@ -171,3 +172,13 @@ def test_long_number_ids_keep_their_digits_and_repeated_keys_are_invalid(spark):
     got = decode_messages(rows.select("k", F.col("t").cast("binary").alias("value")), ("id",))
     assert {r["k"]: r["id"] for r in got.where("reason is null").collect()} == {
         1: digits, 2: digits[:-1] + "3", 6: "7"}
+
+
+def test_a_hot_key_within_one_hour_is_cut_into_even_parts(spark):
+    rows = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, null, if(id % 3 = 1, 'hot', string(id))) as k", "id * 300 as t")
+    parts, split = with_parts(rows, ["k"], F.col("t"), hot_rows=500)
+    sizes = parts.groupBy("k", "_part").count().where("k is null or k = 'hot'").collect()
+    assert split and parts.count() == 9000
+    assert len(sizes) >= 12 and max(r["count"] for r in sizes) <= 500
+    assert parts.where("k != 'hot'").select("_part").distinct().collect() == [(-1,)]
