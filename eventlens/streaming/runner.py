@@ -46,8 +46,8 @@ class BatchTables:
             tagged = df.withColumn("_kind", F.lit(kind))
             merged = tagged if merged is None else merged.unionByName(
                 tagged, allowMissingColumns=True)
-        # A micro-batch's parts are small: one task writes them all.
-        (merged.coalesce(1).write.mode("overwrite").partitionBy("_kind")
+        # Few files for a small batch, many tasks for a large one.
+        (merged.hint("rebalance").write.mode("overwrite").partitionBy("_kind")
          .parquet(self.path(batch_id)))
 
     def read(self, kind: str, batch_id: int, schema: StructType | str) -> DataFrame:
@@ -57,6 +57,8 @@ class BatchTables:
         try:
             return self.spark.read.schema(schema).parquet(f"{self.path(batch_id)}/_kind={kind}")
         except AnalysisException:
+            # A part without rows has no folder, but every batch has one: this fails if it is lost.
+            self.spark.read.schema(schema).parquet(self.path(batch_id))
             return self.spark.createDataFrame([], schema)
 
     def read_all(self, kind: str, schema: StructType | str) -> DataFrame:
