@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from eventlens.llm.staging import limit_batches, staged, without_documents
 
 EXAMPLES = 20_000  # labelled documents that the scores rest on, at most
-TERMS = 512
 LEAST_EVIDENCE = 15.0  # log-likelihood ratio that a term needs; by chance 1 in 9,000 has it
 CALIBRATION = 3_000  # examples that the logistic curve is fitted on, at most
 NEIGHBOURS = 15
@@ -41,20 +40,21 @@ class TermCounter(dict):
     def __init__(self, terms: list[str]):
         super().__init__()
         self.place = {term: k + 1 for k, term in enumerate(terms)}
+        self.base = len(terms) + 1
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
         code = 0
         for term in terms_of(word):
-            code = code * (TERMS + 1) + self.place.get(term, 0)
+            code = code * self.base + self.place.get(term, 0)
         self[word] = code
         return code
 
     def count(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         words = (text or b"").split()
         codes = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        found = np.concatenate(np.divmod(codes[codes > 0], TERMS + 1))
+        found = np.concatenate(np.divmod(codes[codes > 0], self.base))
         return np.unique(found[found > 0] - 1, return_counts=True)
 
 
@@ -167,15 +167,17 @@ def _evidence(n: Column, toxic: Column, all_n: int, all_toxic: int) -> Column:
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of a partition have each term, and the sum of their toxic shares."""
     n, toxic = Counter(), Counter()
     for batch in batches:
         for text, label in zip(batch.column("text"), batch.column("toxic")):
             terms = {t for word in set(text.as_py().split()) for t in terms_of(word)}
             n.update(terms)
-            if label.as_py():
-                toxic.update(terms)
+            if share := label.as_py():
+                for term in terms:
+                    toxic[term] += share
     yield pa.record_batch([pa.array(list(n), pa.string()), pa.array(list(n.values()), pa.int64()),
-                           pa.array([toxic[t] for t in n], pa.int64())], ["term", "n", "toxic"])
+                           pa.array([toxic[t] for t in n], pa.float64())], ["term", "n", "toxic"])
 
 
 def _vectors(terms: list[str]):
@@ -189,14 +191,16 @@ def _vectors(terms: list[str]):
     return run
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequencies(terms: int):
     """In how many of a partition's documents each chosen term occurs."""
-    total = np.zeros(TERMS, np.int64)
-    for batch in batches:
-        total += np.bincount(batch.column("terms").flatten().to_numpy(zero_copy_only=False)
-                             .astype(np.int64), minlength=TERMS)
-    found = np.flatnonzero(total)
-    yield pa.record_batch([pa.array(found), pa.array(total[found])], ["term", "n"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(terms, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column("terms").flatten().to_numpy(zero_copy_only=False)
+                                 .astype(np.int64), minlength=terms)
+        found = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(found), pa.array(total[found])], ["term", "n"])
+    return run
 
 
 def fold(doc_id: str) -> Column:
@@ -211,7 +215,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     up. The nearest example and its cosine are the evidence, null and 0 for a text without
     telling terms. Only the text is scored; ``labels`` (doc_id, toxic) teach through the
     documents of the folds 1 to 4, of which at most about EXAMPLES, chosen by a hash of
-    doc_id, are examples. Term frequencies are those of all documents.
+    doc_id, are examples. A term tells the labels apart by the distinct texts that have it,
+    so copies of an example add nothing, and every telling term counts. Term frequencies
+    are those of all documents.
 
     Null and empty texts get the score of texts without telling terms; so does every text
     if there is no labelled one. Labels that are null or have no document are ignored, and
@@ -225,16 +231,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     chosen = staged(taught.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000),
                     "example-labels")
     examples = staged(texts.where("text is not null").join(F.broadcast(chosen), "doc_id"), "examples")
-    all_n, all_toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    telling = (examples.mapInArrow(_term_counts, "term string, n long, toxic long")
+    distinct = staged(examples.groupBy("text").agg(F.avg("toxic").alias("toxic")), "distinct-examples")
+    all_n, all_toxic = distinct.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0.0))).first()
+    telling = (distinct.mapInArrow(_term_counts, "term string, n long, toxic double")
                .groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
                .withColumn("evidence", _evidence(F.col("n"), F.col("toxic"), all_n, all_toxic))
-               .where(F.col("evidence") >= LEAST_EVIDENCE)
-               .orderBy(F.desc("evidence"), "term").limit(TERMS))
-    terms = [row["term"] for row in telling.select("term").collect()]
+               .where(F.col("evidence") >= LEAST_EVIDENCE))
+    terms = sorted(row["term"] for row in telling.select("term").collect())
     vectors = staged(texts.mapInArrow(_vectors(terms), "doc_id long, terms array<long>, counts array<long>"),
                      "term-vectors")
-    seen = dict(vectors.select("terms").mapInArrow(_frequencies, "term long, n long")
+    seen = dict(vectors.select("terms").mapInArrow(_frequencies(len(terms)), "term long, n long")
                 .groupBy("term").agg(F.sum("n")).collect())
     frequency = np.array([seen.get(k, 0) for k in range(len(terms))], float)
     idf = np.log((1 + vectors.count()) / (1 + frequency)) + 1

@@ -101,6 +101,22 @@ def test_lines_one_edit_apart(spark):
         (1, 0): None, (2, 0): 1, (3, 0): 1, (3, 1): None, (4, 0): 1, (5, 0): 4}
 
 
+def test_toxic_words_count_beside_a_much_copied_example(spark):
+    """Made-up texts: one long clean one has as many copies as there are other documents."""
+    rng = random.Random(8)
+    bad = [f"bad{a}" for a in "abcdefghijkl"]
+    toxic = [k % 6 == 0 for k in range(600)]
+    texts = [" ".join([made_up_text(rng, 12), *(rng.sample(bad, 2) if t else [])]) for t in toxic]
+    copied = " ".join(a + b for a in WORDS[:30] for b in WORDS[30:60])
+    docs = [*enumerate(texts), *((k, copied) for k in range(600, 1200))]
+    rows = toxicity.toxicity_scores(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(k, int(k < 600 and toxic[k])) for k in range(1200)],
+                              "doc_id long, toxic int")).where("held_out").collect()
+    right = [r["predicted"] == (r["doc_id"] < 600 and toxic[r["doc_id"]]) for r in rows]
+    assert len(rows) > 150 and sum(right) >= 0.97 * len(rows)
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(40, 32))
