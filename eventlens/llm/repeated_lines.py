@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.staging import broadcast_if_small, staged
 
-LEAST_CHARS = 20
 SEGMENT_ROOT = 16
 
 
@@ -59,9 +58,10 @@ def _variants(line: Column, at: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
+    """The lines of all texts that hold more than white space."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
             .select(F.struct("doc_id", "line_no").alias("place"), "line",
-                    F.char_length("line").alias("chars")).where(F.col("chars") >= LEAST_CHARS))
+                    F.char_length("line").alias("chars")).where(F.col("line").rlike(r"\S")))
 
 
 def _all_segments(line: str) -> Column:
@@ -99,14 +99,15 @@ def _one_edit_later(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Per line of at least 20 characters: doc_id, line_no, kept, earlier_doc_id, earlier_line_no.
+    """Per line that isn't blank: doc_id, line_no, kept, earlier_doc_id, earlier_line_no.
 
     Lines are what newlines separate, numbered from 0, in the order of doc_id and line_no.
     A line is kept unless an equal line comes before it, or the first occurrence of a line
     that is one inserted, deleted or replaced character away comes before its own first
     occurrence; the earlier columns then name the earliest such line, and are null for
-    lines that are kept. Only doc_id and text are read. Null and empty texts have no lines
-    of that length, and rows without doc_id come first.
+    lines that are kept. Lines of any length are compared, so two lines of one character are
+    one edit apart. Only doc_id and text are read. Null and empty texts have no such lines,
+    and rows without doc_id come first.
     """
     lines = staged(_lines(docs).select(
         "place", F.unhex(F.md5("line")).alias("digest"),

@@ -98,7 +98,33 @@ def test_lines_one_edit_apart(spark):
             (4, line.replace("q", "Q")), (5, "x" + line.replace("q", "Q")), (6, None), (7, "")]
     rows = repeated_lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["line_no"]): r["earlier_doc_id"] for r in rows} == {
-        (1, 0): None, (2, 0): 1, (3, 0): 1, (3, 1): None, (4, 0): 1, (5, 0): 4}
+        (1, 0): None, (1, 1): None, (2, 0): 1, (3, 0): 1, (3, 1): None, (4, 0): 1, (5, 0): 4}
+
+
+def test_short_lines_equal_brute_force(spark):
+    rng = random.Random(3)
+    lines = ["".join(rng.choices("abcdé ", k=rng.choice([0, 1, 2, 3, 5, 6, 9, 19]))) for _ in range(240)]
+    lines += [lines[k][:-1] + "x" for k in range(0, 240, 6)]
+    docs = [(k, "\n".join(lines[7 * k:7 * k + 7])) for k in range(40)]
+
+    def one_edit(a, b):
+        a, b = sorted((a, b), key=len)
+        k = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+        return a[k + (len(a) == len(b)):] == b[k + 1:] and len(b) - len(a) < 2
+
+    first, want = {}, {}
+    for k, line in enumerate(lines):
+        if line.strip():
+            known = line in first
+            near = [at for other, at in first.items() if other != line and one_edit(other, line)
+                    and at < first.get(line, k)]
+            first.setdefault(line, k)
+            earlier = min(near, default=first[line] if known else None)
+            want[divmod(k, 7)] = None if earlier is None else divmod(earlier, 7)
+    data = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {(r["doc_id"], r["line_no"]): None if r["kept"] else (r["earlier_doc_id"], r["earlier_line_no"])
+           for r in repeated_lines.repeated_lines(data).collect()}
+    assert got == want
 
 
 def test_toxic_words_count_beside_a_much_copied_example(spark):
