@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.llm import exact_copies, language_model, mixing, near_copies, packing, repeated_lines, sharding, toxicity
+from eventlens.llm import exact_copies, language_model, mixing, near_copies, packing, repeated_lines, sharding
+from eventlens.llm import text_fingerprints, token_alignment, toxicity
+from eventlens.llm import vector_codes as codes
 from eventlens.llm import personal_data as pii
 from eventlens.llm import vector_links as vectors
 from eventlens.tables import read_table
@@ -19,6 +21,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_path() -> str:
+    """The sentencepiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one of 64 shards that it belongs to."""
     return sharding.with_shards(read_table(spark, data_dir, "documents"), SHARDS, ["doc_id"])
@@ -69,3 +76,19 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the documents hold e-mail and IP addresses, card and phone numbers."""
     return pii.personal_data(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers face each other in every document."""
+    return token_alignment.aligned_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(),
+                                          piece_model_path())
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of every document, and how close it stays when the text is edited."""
+    return text_fingerprints.document_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 codebook indices, with the error this makes."""
+    return codes.vector_codes(read_table(spark, data_dir, "embeddings"))
