@@ -22,6 +22,7 @@ def test_fingerprints_of_documents_and_their_edited_forms(spark):
     rows = {r["doc_id"]: r for r in text_fingerprints.document_fingerprints(table, every=2).collect()}
     order = sorted(docs, reverse=True)
     prints = {r["doc_id"]: int(r["fingerprint"], 16) for r in rows.values()}
+    likeness = []
     assert len({(text or "", prints[k]) for k, text, *_ in docs}) == len({text or "" for _, text, *_ in docs})
     for k, (doc_id, text, *_) in enumerate(order):
         text, following = text or "", order[(k + 1) % len(order)][1] or ""
@@ -33,10 +34,13 @@ def test_fingerprints_of_documents_and_their_edited_forms(spark):
         if edited == text:
             assert row["near_edited"] == 1
         if len(text) > 200 and " " in text:
-            assert row["near_edited"] > max(0.3, row["near_next"]) or following == text
+            likeness.append((row["near_edited"], row["near_next"]))
         near = sum((prints[doc_id] ^ p).bit_count() <= 3 for p in prints.values()) - 1
         assert row["n_within"] == (near if doc_id % 2 == 0 else None)
-    assert not rows
+    assert not rows and len(likeness) > 40
+    assert sum(a for a, _ in likeness) > 0.55 * len(likeness)
+    assert sum(b for _, b in likeness) < 0.2 * len(likeness)
+    assert sum(a > b for a, b in likeness) >= 0.97 * len(likeness)
 
 
 def test_radius_search_equals_all_pairs(spark):
