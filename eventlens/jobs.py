@@ -38,6 +38,19 @@ def order_type_counts(spark, data_dir, output: str | None = None):
     return orders.order_type_counts(_order_feeds(spark, data_dir), output=output)
 
 
+def order_type_counts_join_late(spark, data_dir, output: str | None = None):
+    """Pairs that reach their count window too late, the job's second output: always none."""
+    return orders.order_type_outputs(_order_feeds(spark, data_dir), output=output)["join late"]
+
+
+def order_pairing_audit(spark, data_dir):
+    return orders.order_pairing_audit(_order_feeds(spark, data_dir))
+
+
+def watermark_delay_losses(spark, data_dir):
+    return orders.watermark_delay_losses(_order_feeds(spark, data_dir))
+
+
 def idle_source_counts(spark, data_dir):
     return orders.idle_source_counts(_order_feeds(spark, data_dir))
 
@@ -169,11 +182,17 @@ def _txns(spark, data_dir):
     return read_table(spark, data_dir, "transactions")
 
 
-def fraud_alerts(spark, data_dir, output: str | None = None):
-    """Small-then-large alerts, appended to the table alerts below ``output``."""
-    alerts = transactions.fraud_alerts(_txns(spark, data_dir))
-    return append_outputs({"alerts": alerts},
-                          output or scratch_path(spark, "fraud-alerts"))["alerts"]
+def fraud_alerts(spark, data_dir, output: str | None = None, run: str | None = None):
+    """Small-then-large alerts, appended to the table alerts below ``output``.
+
+    The text files below "alert log" get one line per alert, written by the executors. A
+    repeated ``run`` adds neither alerts nor lines.
+    """
+    output = output or scratch_path(spark, "fraud-alerts")
+    alerts = append_outputs({"alerts": transactions.fraud_alerts(_txns(spark, data_dir))},
+                            output, run)["alerts"]
+    append_outputs({"alert log": transactions.alert_lines(alerts)}, output, run, "text")
+    return alerts
 
 
 def fraud_alerts_event_time(spark, data_dir):

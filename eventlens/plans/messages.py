@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.json import (DETAIL_FIELDS, ORDER_FIELDS, computed_once,
                                       decode_messages, field_names, picked_string, picked_text,
-                                      snake, value_text, with_fields, with_tree)
+                                      snake, value_text, with_fields)
 from eventlens.functions.time import parse_local_time_ms
 from eventlens.sinks.tables import materialize, split_quarantine
 
@@ -22,16 +22,16 @@ def decode_json_by_name(records: DataFrame, topic: str = DETAILS) -> DataFrame:
     Records that are not a JSON object (tombstones, truncated text) give nulls.
     """
     names = ["id", "createTime", "orderType", "orderDetail"]
-    df = with_fields(with_tree(records.where(F.col("topic") == topic)), "_tree", names)
+    df = with_fields(records.where(F.col("topic") == topic), names)
     return df.select("partition", "offset",
                      *[picked_text(n).alias(snake(n)) for n in names],
-                     field_names(F.col("_text"), F.col("_tree")).alias("field_names"))
+                     field_names().alias("field_names"))
 
 
 def project_order_fields(records: DataFrame, topic: str = ORDERS) -> DataFrame:
     """id, createTime and orderId of each order record as text, plus the constant 1."""
     names = ["id", "createTime", "orderId"]
-    df = with_fields(with_tree(records.where(F.col("topic") == topic)), "_tree", names)
+    df = with_fields(records.where(F.col("topic") == topic), names)
     return df.select("partition", "offset", *[picked_text(n).alias(snake(n)) for n in names],
                      F.lit(1).cast("int").alias("one"))
 
@@ -70,8 +70,7 @@ def decode_as_text(records: DataFrame) -> DataFrame:
 
 def parse_create_time(records: DataFrame, topics=(ORDERS, DETAILS)) -> DataFrame:
     """The createTime text of each message read at UTC+8 (null when not a real time)."""
-    df = with_fields(with_tree(records.where(F.col("topic").isin(*topics))), "_tree",
-                     ["createTime"])
+    df = with_fields(records.where(F.col("topic").isin(*topics)), ["createTime"])
     df = df.withColumn("create_time", picked_string("createTime"))
     df = computed_once(df.select("topic", "partition", "offset", "create_time"), ["create_time"])
     return df.where("create_time is not null").select("topic", "partition", "offset", "create_time",

@@ -7,8 +7,10 @@ topic, partition and offset. Each job takes the topic records as a DataFrame (or
 data folder) and returns a DataFrame; times are epoch milliseconds.
 
 Jobs with several outputs append them as tables below the folder ``output``, by default a
-fresh one under the checkpoint folder, and return the rows of their main table. Invalid
-records go to the table ``quarantine``, as received and with the reason.
+fresh one under the checkpoint folder, and return the rows of their main table. In a folder
+that the caller names, a run is tied to the input it read: started again after a crash, it
+adds what is missing, and over the same records nothing. Invalid records go to the table
+``quarantine``, as received and with the reason.
 """
 
 from __future__ import annotations
@@ -20,10 +22,9 @@ from eventlens.functions.json import DETAIL_FIELDS, ORDER_FIELDS, decode_message
 from eventlens.operators.watermark import max_before, watermark_before
 from eventlens.operators.windows import (LATE_ACCEPTED, ON_TIME, TOO_LATE, lateness_status,
                                          window_join, window_start_ms)
-from eventlens.sinks.tables import (append_outputs, materialize, split_quarantine,
-                                    write_labelled)
+from eventlens.sinks.tables import (append_outputs, input_position, materialize,
+                                    split_quarantine, write_labelled)
 from eventlens.session import scratch_path
-from eventlens.tables import table_path
 
 ORDERS = "orders"
 DETAILS = "order-details"
@@ -41,10 +42,6 @@ ARRIVAL = ("timestamp", "partition", "offset")
 ARRIVAL_BOTH = ("timestamp", "topic", "partition", "offset")
 
 
-def feed_path(data_dir: str) -> str:
-    return table_path(data_dir, "feed_records")
-
-
 def _arrival_key():
     return F.unix_micros(F.col("timestamp"))
 
@@ -164,26 +161,74 @@ def pair_counts(kept: DataFrame, join_ms: int = JOIN_WINDOW_MS,
                         (F.col("window_start") + F.lit(count_ms)).alias("window_end"), "pairs")
 
 
-def order_type_counts(records: DataFrame, delay_ms: int = JOIN_DELAY_MS,
-                      join_ms: int = JOIN_WINDOW_MS, count_ms: int = COUNT_WINDOW_MS,
-                      buckets: int | None = None, arrival_order=ARRIVAL_BOTH,
-                      output: str | None = None) -> DataFrame:
+def _append(records: DataFrame, outputs: dict[str, DataFrame], output: str | None,
+            name: str) -> dict[str, DataFrame]:
+    if output is None:
+        return append_outputs(outputs, scratch_path(records.sparkSession, name))
+    return append_outputs(outputs, output, input_position(records))
+
+
+LATE_PAIRS = ("id STRING, create_time STRING, order_id STRING, order_type STRING, "
+              "order_detail STRING, one INT, window_start BIGINT")
+
+
+def order_type_outputs(records: DataFrame, delay_ms: int = JOIN_DELAY_MS,
+                       join_ms: int = JOIN_WINDOW_MS, count_ms: int = COUNT_WINDOW_MS,
+                       buckets: int | None = None, arrival_order=ARRIVAL_BOTH,
+                       output: str | None = None) -> dict[str, DataFrame]:
     """Join orders and details per id in 5 s windows, then count pairs per type and 10 s.
 
-    Appends the tables results, quarantine and "join late". The count window holds whole
-    join windows, so no joined pair is late for it; what the counts miss are the records
-    that arrived after their join window had closed, and those make up "join late".
+    Appends and returns the tables results, "join late", dropped and quarantine. "join late"
+    is for pairs that reach the count after their count window has closed. The join emits a
+    pair before the watermark passes its join window, and count windows hold whole join
+    windows, so that table stays empty. Records that arrive after their join window has
+    closed are never paired; they go to the table dropped.
     """
     extra = [c for c in arrival_order if c not in ARRIVAL_BOTH]
     # Decode once: the watermark reads the valid records in three passes.
     merged, invalid = staged_feeds(records, "order-feeds", extra)
     tagged = materialize(tag_join_late(merged, delay_ms, join_ms, buckets, arrival_order),
                          "join-lateness", ["join_late"])
-    return append_outputs(
-        {"results": pair_counts(tagged.where("not join_late"), join_ms, count_ms),
-         "join late": tagged.where("join_late").drop("join_late", *extra),
-         "quarantine": invalid.drop("id", "event_ms", "order_type", *extra)},
-        output or scratch_path(records.sparkSession, "order-type-counts"))["results"]
+    return _append(records, {
+        "results": pair_counts(tagged.where("not join_late"), join_ms, count_ms),
+        "join late": records.sparkSession.createDataFrame([], LATE_PAIRS),
+        "dropped": tagged.where("join_late").drop("join_late", *extra),
+        "quarantine": invalid.drop("id", "event_ms", "order_type", *extra)},
+        output, "order-type-counts")
+
+
+def order_type_counts(records: DataFrame, **params) -> DataFrame:
+    """The table results of :func:`order_type_outputs`."""
+    return order_type_outputs(records, **params)["results"]
+
+
+def order_pairing_audit(records: DataFrame, delay_ms: int = JOIN_DELAY_MS,
+                        size_ms: int = JOIN_WINDOW_MS, buckets: int | None = None) -> DataFrame:
+    """Whether the join counted each valid order and detail, in how many pairs, or why not.
+
+    ``outcome`` is late (dropped on arrival), paired, elsewhere (the other topic has the id,
+    but dropped or in another window) or missing (it hasn't). Each side is counted per id and
+    window before the counts go back to the records, so pairs are never listed.
+    """
+    merged, _ = staged_feeds(records, "audited-feeds")
+    tagged = materialize(tag_join_late(merged, delay_ms, size_ms, buckets).select(
+        "topic", "partition", "offset", "id", "join_late",
+        window_start_ms(F.col("event_ms"), size_ms).alias("window_start")), "audited-lateness")
+    is_order = F.col("topic") == ORDERS
+    sides = tagged.groupBy("id", "window_start").agg(
+        F.count_if(is_order & ~F.col("join_late")).alias("orders"),
+        F.count_if(~is_order & ~F.col("join_late")).alias("details"),
+        F.bool_or(is_order).alias("has_order"), F.bool_or(~is_order).alias("has_detail"))
+    ids = sides.groupBy("id").agg(F.bool_or("has_order").alias("id_has_order"),
+                                  F.bool_or("has_detail").alias("id_has_detail"))
+    partners = sides.drop("has_order", "has_detail").join(ids, "id")
+    pairs = F.when(F.col("join_late"), 0).when(is_order, F.col("details")).otherwise(F.col("orders"))
+    exists = F.when(is_order, F.col("id_has_detail")).otherwise(F.col("id_has_order"))
+    outcome = (F.when(F.col("join_late"), "late").when(F.col("pairs") > 0, "paired")
+               .when(exists, "elsewhere").otherwise("missing"))
+    return (tagged.join(partners, ["id", "window_start"])
+            .withColumn("pairs", pairs.cast("bigint")).withColumn("outcome", outcome)
+            .select("topic", "partition", "offset", "id", "window_start", "pairs", "outcome"))
 
 
 IDLE_AFTER_MS = 120_000
@@ -329,12 +374,13 @@ def order_ids_with_late(records: DataFrame, output: str | None = None, **params)
     """
     details, invalid = staged_details(records, "ids-with-late")
     tagged = materialize(tag_lateness(details, **params), "details-by-status", ["status"])
-    return append_outputs(
+    return _append(
+        records,
         {"results": accepted_id_lists(tagged, params.get("size_ms", LATE_WINDOW_MS)),
          "late": too_late_rows(tagged),
          "quarantine": invalid.select("topic", "partition", "offset", "timestamp", "reason",
                                       "key", "value")},
-        output or scratch_path(records.sparkSession, "order-ids-with-late"))["results"]
+        output, "order-ids-with-late")["results"]
 
 
 def too_late_rows(tagged: DataFrame) -> DataFrame:
@@ -388,8 +434,7 @@ def order_id_list_revisions(records: DataFrame, output: str | None = None,
     """Every list as it was emitted, appended to the table revisions; none is taken back."""
     revisions = id_list_revisions(tagged_details(records, "id-revisions", **params),
                                   params.get("size_ms", LATE_WINDOW_MS))
-    return append_outputs({"revisions": revisions}, output or scratch_path(
-        records.sparkSession, "order-id-lists"))["revisions"]
+    return _append(records, {"revisions": revisions}, output, "order-id-lists")["revisions"]
 
 
 def labelled_results(tagged: DataFrame, size_ms: int = LATE_WINDOW_MS) -> DataFrame:
@@ -414,29 +459,54 @@ def labelled_output(records: DataFrame, path: str | None = None, **params) -> Da
     return written.select("label", "order_type", "window_start", "id_count")
 
 
-def feed_late_audit(records: DataFrame, delay_ms: int = JOIN_DELAY_MS,
-                    size_ms: int = JOIN_WINDOW_MS, buckets: int | None = None,
-                    output: str | None = None) -> DataFrame:
-    """Records of each join input that arrive after their window closed (zero lateness).
+def _with_own_maximum(records: DataFrame, name: str, buckets: int | None) -> DataFrame:
+    """Valid records of both topics with ``own_max``, their topic's largest earlier event time.
 
-    They are appended to the table late, the second output beside the join itself. Each topic is audited alone against its own watermark. Both topics go through one
-    pass: a per-topic maximum is carried as two columns over the merged arrival order.
+    Both topics go through one pass: a per-topic maximum is carried as two columns over the
+    merged arrival order.
     """
     base = ["topic", "partition", "offset", "timestamp", "id", "create_time", "event_ms"]
     merged = materialize(
         decoded_orders(records).where(F.col("reason").isNull()).select(*base)
-        .unionByName(decoded_details(records).where(F.col("reason").isNull()).select(*base)),
-        "audit-feeds")
+        .unionByName(decoded_details(records).where(F.col("reason").isNull()).select(*base)), name)
     with_max = max_before(
         merged,
         {"_max_orders": F.when(F.col("topic") == ORDERS, F.col("event_ms")),
          "_max_details": F.when(F.col("topic") == DETAILS, F.col("event_ms"))},
         list(ARRIVAL_BOTH), _arrival_key(), buckets)
-    own_max = F.when(F.col("topic") == ORDERS, F.col("_max_orders")).otherwise(
-        F.col("_max_details"))
+    return with_max.select(*base, F.when(F.col("topic") == ORDERS, F.col("_max_orders"))
+                           .otherwise(F.col("_max_details")).alias("own_max"))
+
+
+def feed_late_audit(records: DataFrame, delay_ms: int = JOIN_DELAY_MS,
+                    size_ms: int = JOIN_WINDOW_MS, buckets: int | None = None,
+                    output: str | None = None) -> DataFrame:
+    """Records of each join input that arrive after their window closed (zero lateness).
+
+    They are appended to the table late, the second output beside the join itself. Each topic
+    is audited alone against its own watermark.
+    """
     window_end = window_start_ms(F.col("event_ms"), size_ms) + F.lit(size_ms)
-    late = with_max.where(own_max.isNotNull() & (window_end <= own_max - F.lit(delay_ms)))
-    late = late.select("topic", "partition", "offset", F.col("timestamp").alias("arrival"),
-                       "id", "create_time")
-    return append_outputs({"late": late}, output or scratch_path(
-        records.sparkSession, "feed-late-audit"))["late"]
+    late = (_with_own_maximum(records, "audit-feeds", buckets)
+            .where(window_end <= F.col("own_max") - F.lit(delay_ms))
+            .select("topic", "partition", "offset", F.col("timestamp").alias("arrival"), "id",
+                    "create_time"))
+    return _append(records, {"late": late}, output, "feed-late-audit")["late"]
+
+
+def watermark_delay_losses(records: DataFrame, size_ms: int = JOIN_WINDOW_MS,
+                           buckets: int | None = None) -> DataFrame:
+    """How many records of each topic need which watermark delay, in seconds, to be in time.
+
+    A record is late once its window ends at or before the largest earlier event time minus
+    the delay. ``records`` need exactly ``delay_s``; ``late_records`` need more, so that many
+    are lost with this delay. The sums run over the few distinct delays, not over records.
+    """
+    behind = F.col("own_max") - window_start_ms(F.col("event_ms"), size_ms) - F.lit(size_ms)
+    needed = F.when(behind >= 0, F.floor(behind / 1000) + 1).otherwise(0).cast("bigint")
+    counts = (_with_own_maximum(records, "delay-feeds", buckets)
+              .groupBy("topic", needed.alias("delay_s")).agg(F.count(F.lit(1)).alias("records")))
+    longer = (Window.partitionBy("topic").orderBy(F.desc("delay_s"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return counts.withColumn("late_records", F.coalesce(F.sum("records").over(longer), F.lit(0))
+                             .cast("bigint"))

@@ -57,7 +57,7 @@ FROM valid o JOIN valid d
  AND o.event_ms // 5000 = d.event_ms // 5000
 """
 
-ORDER_TYPE_COUNTS = "WITH " + _DECODED + r""",
+_MARKED = _DECODED + r""",
 both_sides AS (
   SELECT * FROM valid
   WHERE (topic = 'orders' AND order_id IS NOT NULL)
@@ -70,7 +70,9 @@ marks AS (
   FROM both_sides
   WINDOW w AS (ORDER BY "timestamp", topic, "partition", "offset"
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-),
+)"""
+
+ORDER_TYPE_COUNTS = "WITH " + _MARKED + r""",
 kept AS (
   SELECT * FROM marks
   WHERE max_orders IS NULL OR max_details IS NULL
@@ -163,3 +165,47 @@ marks AS (
 SELECT topic, "partition", "offset", "timestamp" AS arrival, id, create_time
 FROM marks WHERE (event_ms // 5000) * 5000 + 5000 <= max_before - 60000
 """
+
+ORDER_PAIRING_AUDIT = "WITH " + _MARKED + r""",
+r AS (
+  SELECT topic, "partition", "offset", id, (event_ms // 5000) * 5000 AS window_start,
+         coalesce((event_ms // 5000) * 5000 + 5000 <= least(max_orders, max_details) - 60000
+                  AND max_orders IS NOT NULL AND max_details IS NOT NULL, false) AS late
+  FROM marks
+),
+p AS (
+  SELECT r.*, CASE WHEN late THEN 0 ELSE (
+           SELECT count(*) FROM r o WHERE o.topic <> r.topic AND o.id = r.id
+              AND o.window_start = r.window_start AND NOT o.late) END AS pairs,
+         (SELECT count(*) FROM r o WHERE o.topic <> r.topic AND o.id = r.id) AS others
+  FROM r
+)
+SELECT topic, "partition", "offset", id, window_start, pairs,
+       CASE WHEN late THEN 'late' WHEN pairs > 0 THEN 'paired'
+            WHEN others > 0 THEN 'elsewhere' ELSE 'missing' END AS outcome
+FROM p
+"""
+
+WATERMARK_DELAY_LOSSES = "WITH " + _DECODED + r""",
+marks AS (
+  SELECT *, max(event_ms) OVER (PARTITION BY topic ORDER BY "timestamp", "partition", "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+  FROM valid
+),
+needs AS (
+  SELECT topic, CASE WHEN max_before >= (event_ms // 5000) * 5000 + 5000
+                     THEN (max_before - (event_ms // 5000) * 5000 - 5000) // 1000 + 1
+                     ELSE 0 END AS delay_s
+  FROM marks
+)
+SELECT topic, delay_s, count(*) AS records,
+       (SELECT count(*) FROM needs more
+        WHERE more.topic = needs.topic AND more.delay_s > needs.delay_s) AS late_records
+FROM needs GROUP BY topic, delay_s
+"""
+
+ORDER_TYPE_COUNTS_JOIN_LATE = """
+SELECT '' AS id, '' AS create_time, '' AS order_id, '' AS order_type, '' AS order_detail,
+       1 AS one, 0::BIGINT AS window_start
+WHERE false
+"""

@@ -54,6 +54,14 @@ def fraud_alerts(txns: DataFrame, **params) -> DataFrame:
     return small_then_large(txns, "received_at", ("received_at", "txn_id"), **params)
 
 
+def alert_lines(alerts: DataFrame) -> DataFrame:
+    """One log line per alert."""
+    return alerts.select(F.format_string(
+        "%s WARN alert account=%d transaction=%d flagged_by=%d amount=%.2f",
+        F.col("received_at").cast("string"), "account_id", "txn_id", "flag_txn_id", "amount")
+        .alias("value"))
+
+
 def fraud_alerts_event_time(txns: DataFrame, **params) -> DataFrame:
     """The rule replayed on transaction time: order (ts, txn_id, received_at), clock ts."""
     return small_then_large(txns, "ts", ("ts", "txn_id", "received_at"), **params)

@@ -60,15 +60,35 @@ def write_labelled(df: DataFrame, path: str, label_col: str = "label") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
-def append_outputs(outputs: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def input_position(records: DataFrame) -> str:
+    """A name for how far each topic partition has been read; it changes with any new record."""
+    ends = records.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("n"), F.min("offset").alias("first"), F.max("offset").alias("last"))
+    mark = ends.agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"), F.bit_xor(
+        F.xxhash64("topic", "partition", "n", "first", "last")).alias("hash")).first()
+    return f"{mark['parts']}-{mark['n'] or 0}-{(mark['hash'] or 0) % 2**64:016x}"
+
+
+def append_outputs(outputs: Mapping[str, DataFrame], folder: str, run: str | None = None,
+                   file_format: str = "parquet") -> dict[str, DataFrame]:
     """Append each output of a job to the table of its name below ``folder``.
 
-    Every call adds one partition ``run=<id>`` per table and changes no earlier one, so
-    a table collects the rows of all runs. Returns the rows that this call wrote.
+    Every run adds one partition ``run=<name>`` per table and changes no earlier one, so
+    a table collects the rows of all runs. A partition appears whole, by a rename once it is
+    written. With ``run``, a name for the input (see :func:`input_position`), a repeated or
+    restarted run writes only the partitions that are missing. Returns the rows of this run.
     """
-    run, written = uuid.uuid4().hex[:12], {}
+    run, written = run or uuid.uuid4().hex[:12], {}
     for name, df in outputs.items():
-        path = f"{folder.rstrip('/')}/{name}/run={run}"
-        write_table(df, path)
-        written[name] = df.sparkSession.read.schema(df.schema).parquet(path)
+        spark = df.sparkSession
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        table = f"{folder.rstrip('/')}/{name}"
+        done = hadoop(f"{table}/run={run}")
+        files = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(done):
+            attempt = f"{table}/_attempt-{uuid.uuid4().hex[:12]}"  # readers skip such names
+            df.write.format(file_format).save(attempt)
+            if not files.rename(hadoop(attempt), done):
+                raise RuntimeError(f"{attempt} could not be renamed to {done.toString()}")
+        written[name] = spark.read.schema(df.schema).format(file_format).load(done.toString())
     return written

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.json import decode_messages, with_tree
+from eventlens.functions.json import decode_messages
 from eventlens.operators.iteration import iterate_until
 from eventlens.functions.time import format_local_time, parse_local_time_ms
 from eventlens.operators.sequences import gap_sessions, with_parts
@@ -147,31 +147,32 @@ def test_sequence_includes_both_ends_and_feeds_the_loop(spark):
     assert sorted(r[0] for r in out.select("final_value").collect()) == [-1] + [0] * 100
 
 
-def test_json_text_must_be_one_value(spark):
-    # Made-up messages, most of them deliberately broken.
-    texts = ['{"a":1}', ' {"a":1} ', '{"a":1}x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1', None]
-    rows = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
-    got = with_tree(rows, "t").where("_tree is not null").select("k").collect()
-    assert sorted(r["k"] for r in got) == [0, 1]
-
-
 def test_loop_of_twenty_million_steps(spark):
     rows = spark.createDataFrame([(20_000_000,), (3,), (-1,), (None,)], "v long")
     got = iterate_until(rows, "v", lambda v: v - 1, lambda v: v > 0).collect()
     assert sorted((r["final_value"], r["steps"]) for r in got) == [(-2, 1), (0, 3), (0, 20_000_000)]
 
 
-def test_long_number_ids_keep_their_digits_and_repeated_keys_are_invalid(spark):
-    # Made-up messages.
-    time = '"createTime":"2024-06-01 08:00:00"'
-    digits = "123456789012345678901234567890123456789012"
-    rows = spark.createDataFrame(
-        [(1, f'{{"id":{digits},{time}}}'), (2, f'{{"id":{digits[:-1]}3,{time}}}'),
-         (3, f'{{"id":"1","id":"2",{time}}}'), (4, f'{{"id":"1",{time}}}garbage'),
-         (5, f'{{"id":"1",{time}}},{{}}'), (6, f' {{"id":7,{time}}} ')], "k int, t string")
-    got = decode_messages(rows.select("k", F.col("t").cast("binary").alias("value")), ("id",))
-    assert {r["k"]: r["id"] for r in got.where("reason is null").collect()} == {
-        1: digits, 2: digits[:-1] + "3", 6: "7"}
+TIME = '"createTime":"2024-06-01 08:00:00"'
+DIGITS = "123456789012345678901234567890123456789012"
+# Made-up messages, many deliberately broken, and the id of each valid one.
+MESSAGES = [
+    (f'{{"id":"a",{TIME}}}', "a"), (f' \n{{"id":7,{TIME}}} ', "7"), (f'{{"id":{DIGITS},{TIME}}}', DIGITS),
+    (f'{{"id":1e3,{TIME}}}', "1000"), (f'{{"id":1.50,{TIME}}}', "1.50"), (f'{{"id":-2.5e-1,{TIME}}}', "-0.25"),
+    (f'{{"id":"1","id":"2",{TIME}}}', "2"), (f'{{"id":"1",{TIME},"x":1,"x":{{"y":1,"y":2}}}}', "1"),
+    (f'{{"ID":"1","id":"3",{TIME}}}', "3"), (f'{{"id":"1",{TIME}}}garbage', None),
+    (f'{{"id":"1",{TIME}}}] {{}}', None), (f'{{"id":"1",{TIME}}},{{}}', None), (f'{{"id":"1",{TIME}', None),
+    (f'{{"id":"1",{TIME}}},{{"_end":1}}]', None), (f'[{{"id":"1",{TIME}}}]', None), (f'{{"id":true,{TIME}}}', None),
+    (f'{{"id":null,{TIME}}}', None), (f"{{'id':'1',{TIME}}}", None), (f'{{"id":NaN,{TIME}}}', None), ("", None),
+    ("7", None), ("null", None), (None, None), (b'{"id":"\xff",' + TIME.encode() + b"}", None),
+]
+
+
+def test_valid_messages_and_their_ids(spark):
+    rows = [(k, m.encode() if isinstance(m, str) else m) for k, (m, _) in enumerate(MESSAGES)]
+    got = decode_messages(spark.createDataFrame(rows, "k int, value binary"), ("id",)).collect()
+    assert {r["k"]: None if r["reason"] else r["id"] for r in got} == {
+        k: want for k, (_, want) in enumerate(MESSAGES)}
 
 
 def test_a_hot_key_within_one_hour_is_cut_into_even_parts(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.plans import orders as O
 from eventlens.plans import orders_sql as Q
@@ -24,6 +25,8 @@ CASES = [
     ("revisions", O.order_id_list_revisions, Q.ORDER_ID_LIST_REVISIONS),
     ("labelled", O.labelled_output, Q.LABELLED_OUTPUT),
     ("late audit", O.feed_late_audit, Q.FEED_LATE_AUDIT),
+    ("pairing audit", O.order_pairing_audit, Q.ORDER_PAIRING_AUDIT),
+    ("delay losses", O.watermark_delay_losses, Q.WATERMARK_DELAY_LOSSES),
 ]
 
 
@@ -37,6 +40,15 @@ def test_matches_reference_sql(spark, request, folder, label, job, sql):
     assert_same_rows(job(records), sql, data_dir, allow_empty=(folder == "sf001"))
 
 
+def test_audits_agree_with_the_jobs_they_explain(spark, odd):
+    records = read_topics(spark, table_path(odd, "feed_records"), topics=["orders", "order-details"])
+    audit = O.order_pairing_audit(records).groupBy("topic").agg(F.sum("pairs")).collect()
+    counted = O.order_type_counts(records).agg(F.sum("pairs")).first()[0]
+    assert [r[1] for r in audit] == [counted, counted] and counted > 0
+    losses = O.watermark_delay_losses(records).where("delay_s > 60").agg(F.sum("records")).first()[0]
+    assert losses == O.feed_late_audit(records).count() > 0
+
+
 def test_watermark_is_independent_of_bucket_count(spark, sf001):
     records = read_topics(spark, table_path(sf001, "feed_records"), topics=["order-details"])
     details = O.valid_details(records)

@@ -25,17 +25,30 @@ def _ids(spark, path, column="offset"):
     return sorted(r[column] for r in spark.read.parquet(str(path)).collect())
 
 
-def test_join_counts_set_late_and_broken_records_aside(spark, tmp_path):
-    for run in (1, 2):
-        counts = orders.order_type_counts(_records(spark), output=str(tmp_path))
-        assert sorted(r["pairs"] for r in counts.collect()) == [1, 1]
-        assert _ids(spark, tmp_path / "results", "pairs") == [1, 1] * run
-        assert _ids(spark, tmp_path / "join late") == [4] * run
+def test_join_counts_set_dropped_and_broken_records_aside(spark, tmp_path):
+    feed = _records(spark)
+    for run, records in ((1, feed), (1, feed), (2, feed.where("offset <> 5"))):
+        counts = orders.order_type_outputs(records, output=str(tmp_path))
+        assert counts["join late"].count() == 0
+        # Over the same records again, a run adds nothing.
+        assert len(_ids(spark, tmp_path / "results", "pairs")) == 2 * run
+        assert _ids(spark, tmp_path / "dropped") == [4] * run
         broken = spark.read.parquet(str(tmp_path / "quarantine")).collect()
         assert [(r["offset"], bytes(r["value"])) for r in broken] == [(99, b'{"id":4,')] * run
         assert all(r["reason"] for r in broken)
 
 
+def test_a_run_that_broke_off_writes_only_what_is_missing(spark, tmp_path):
+    orders.order_type_outputs(_records(spark), output=str(tmp_path))
+    for name in ("results", "dropped"):
+        (part,) = (tmp_path / name).glob("run=*")
+        part.rename(tmp_path / name / "_attempt-lost")  # as if the run had stopped before this
+    orders.order_type_outputs(_records(spark), output=str(tmp_path))
+    assert _ids(spark, tmp_path / "results", "pairs") == [1, 1]
+    assert _ids(spark, tmp_path / "dropped") == [4]
+    assert _ids(spark, tmp_path / "quarantine") == [99]
+
+
 def test_id_lists_set_too_late_records_aside(spark, tmp_path):
     lists = orders.order_ids_with_late(_records(spark), str(tmp_path)).collect()
     assert sorted(r["ids"] for r in lists) == [["1"], ["2"], ["3"]]
@@ -48,8 +61,11 @@ def test_id_lists_set_too_late_records_aside(spark, tmp_path):
 
 
 def test_alerts_and_published_messages_are_written(spark, sf001, tmp_path):
-    alerts = jobs.fraud_alerts(spark, sf001, str(tmp_path))
+    for _ in range(2):  # the repeated run adds nothing
+        alerts = jobs.fraud_alerts(spark, sf001, str(tmp_path), run="first")
     assert alerts.count() == spark.read.parquet(str(tmp_path / "alerts")).count() > 0
+    lines = [r["value"] for r in spark.read.text(str(tmp_path / "alert log")).collect()]
+    assert len(lines) == alerts.count() and all(" WARN alert account=" in x for x in lines)
     feed = jobs.encode_order_feed(spark, sf001, str(tmp_path / "feed"))
     assert {p.name for p in (tmp_path / "feed").glob("topic=*")} == {
         "topic=orders", "topic=order-details"}
