@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,30 @@ from pyspark.sql.types import StructType
 from eventlens.sources.replay import END_COL, END_OF_TIME_MS
 
 
+ROCKSDB = {"spark.sql.streaming.stateStore.providerClass":
+           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+# A row is late by the watermark of the batch it comes in, not by the one before. Spark
+# offers this for queries with a single stateful operator.
+ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+@contextmanager
+def settings(spark: SparkSession, *values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings for the queries started inside; they are put back afterwards."""
+    wanted = {key: value for part in values for key, value in part.items()}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 class BatchTables:
     """Per-batch Parquet tables under one folder: outputs, open state and marks.
 

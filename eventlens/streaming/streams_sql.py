@@ -110,3 +110,20 @@ RESUME_TOPIC_AFTER_STOP = r"""
 SELECT topic, "partition", "offset", "timestamp", key, value FROM feed_records
 WHERE topic = 'order-details'
 """
+
+LAND_ORDER_FEED_STREAM = "WITH " + _DECODED.replace(
+    "topic IN ('orders', 'order-details')",
+    "topic IN ('orders', 'order-details', 'order-details-replay')") + r""",
+deliveries AS (
+  SELECT v.*, CASE WHEN topic = 'orders' THEN 'order' ELSE 'detail' END AS kind, f.value
+  FROM valid v JOIN feed_records f USING (topic, "partition", "offset")
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY kind, value
+                               ORDER BY "timestamp", topic, "partition", "offset") AS delivery
+  FROM deliveries
+)
+SELECT kind, topic, "partition", "offset", "timestamp" AS arrival, id, create_time,
+       make_timestamp(event_ms * 1000) AS event_time, order_id, order_type, order_detail
+FROM numbered WHERE delivery = 1
+"""
