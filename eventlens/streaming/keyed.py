@@ -13,10 +13,9 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from pyspark.sql.types import (DoubleType, LongType, StructField, StructType, TimestampType)
 
 from eventlens.plans.iteration import countdown
-from eventlens.plans.sessions import session_sums
 from eventlens.plans.transactions import FLAG_EXPIRY_S, LARGE_AMOUNT, SMALL_AMOUNT
-from eventlens.sources.replay import END_COL
-from eventlens.streaming.runner import BatchTables, marks_row
+from eventlens.sources.replay import END_COL, END_OF_TIME_MS
+from eventlens.streaming.runner import BatchTables
 
 ALERT_SCHEMA = StructType([
     StructField("account_id", LongType()), StructField("txn_id", LongType()),
@@ -30,39 +29,39 @@ FLAG_STATE = StructType([StructField("flag_txn_id", LongType()),
 
 def flag_alerts(small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT,
                 expiry_s: int = FLAG_EXPIRY_S):
-    """State function for ``applyInPandasWithState`` keyed by account.
+    """State function for ``applyInPandasWithState`` keyed by account and part of its time.
 
-    Rows of one account in one micro-batch are sorted by (received_at, txn_id) and run
+    The rows of a part in one micro-batch are sorted by (received_at, txn_id) and run
     through the rule with numpy: a row alerts when the account is flagged (by the
     state carried in, or by the row directly before it), the flag is younger than the
-    expiry, and the amount is large. Only the last row decides the flag carried out.
+    expiry, and the amount is large. Only the last row decides the flag carried out. Rows
+    with ``context`` belong to the part before and raise no alert here.
     """
     expiry_us = expiry_s * 1_000_000
 
     def run(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         rows = pd.concat(list(chunks), ignore_index=True)
-        rows["_us"] = rows["received_at"].astype("datetime64[us]").astype("int64")
-        rows = rows.sort_values(["_us", "txn_id"], kind="stable").reset_index(drop=True)
+        rows["us"] = rows["received_at"].astype("datetime64[us]").astype("int64")
+        rows = rows.sort_values(["us", "txn_id"], kind="stable").reset_index(drop=True)
         amount = rows["amount"].to_numpy(dtype="float64", na_value=np.nan)
-        t = rows["_us"].to_numpy()
+        t = rows["us"].to_numpy()
         ids = rows["txn_id"].to_numpy()
-        n = len(rows)
-        flagged = np.zeros(n, dtype=bool)
-        flag_id = np.zeros(n, dtype="int64")
-        flag_t = np.zeros(n, dtype="int64")
-        if state.exists:
-            flagged[0] = True
-            flag_id[0], flag_t[0] = state.get
+        # The flag seen by a row comes from the row before it: any row clears, a small one sets.
         small_rows = amount < small
-        # The flag seen by row i comes from row i-1 (any row clears, a small one sets).
-        flagged[1:] = small_rows[:-1]
-        flag_id[1:] = ids[:-1]
-        flag_t[1:] = t[:-1]
-        alert = flagged & (t - flag_t < expiry_us) & (amount > large)
-        last = n - 1
-        if small_rows[last]:
-            state.update((int(ids[last]), int(t[last])))
-        else:
+        carried = state.get if state.exists else None
+        flagged = np.r_[carried is not None, small_rows[:-1]]
+        flag_id = np.r_[carried[0] if carried else 0, ids[:-1]]
+        flag_t = np.r_[carried[1] if carried else 0, t[:-1]]
+        alert = (flagged & (t - flag_t < expiry_us) & (amount > large)
+                 & ~rows["context"].to_numpy(dtype=bool))
+        if small_rows[-1]:
+            state.update((int(ids[-1]), int(t[-1])))
+            expires_ms = int(t[-1]) // 1000 + expiry_s * 1000
+            state.setTimeoutTimestamp(max(expires_ms, state.getCurrentWatermarkMs() + 1))
+        elif state.exists:
             state.remove()
         out = rows.loc[alert, ["account_id", "txn_id", "received_at", "amount"]].copy()
         out["flag_txn_id"] = flag_id[alert]
@@ -71,50 +70,110 @@ def flag_alerts(small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT,
     return run
 
 
-def fraud_alert_stream(txns: DataFrame) -> DataFrame:
-    """The alerts of a transaction stream; per-account flags live in Spark's state store."""
-    return (txns.select("account_id", "txn_id", "amount", "received_at")
-            .groupBy("account_id")
-            .applyInPandasWithState(flag_alerts(), ALERT_SCHEMA, FLAG_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+PART_S = 600
+
+
+def fraud_alert_stream(txns: DataFrame, part_s: int = PART_S, expiry_s: int = FLAG_EXPIRY_S) -> DataFrame:
+    """The alerts of a transaction stream; flags live in Spark's state store until they expire.
+
+    No task holds a whole account: its time is cut into parts of ``part_s`` seconds. A flag
+    outlives its part by less than ``expiry_s``, so the rows of that last stretch go to the next
+    part too, as context. Batches must come in order of received_at.
+    """
+    part = lambda at: F.floor(F.unix_micros(at) / (part_s * 1_000_000))
+    own, following = part(F.col("received_at")), part(F.col("received_at") + F.make_dt_interval(secs=F.lit(expiry_s)))
+    rows = (txns.select("account_id", "txn_id", "amount", "received_at")
+            .withWatermark("received_at", f"{expiry_s} seconds")
+            .withColumn("part", F.explode(F.array_distinct(F.array(own, following))))
+            .withColumn("context", F.col("part") != own))
+    return (rows.groupBy("account_id", "part")
+            .applyInPandasWithState(flag_alerts(expiry_s=expiry_s), ALERT_SCHEMA, FLAG_STATE, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
 
 
 # -- sessions with a trailing watermark --------------------------------------------------
 
-SESSION_ROWS = "seq BIGINT, session_key STRING, ts_ms BIGINT, n INT"
 SESSIONS = ("session_key STRING, session_start BIGINT, session_end BIGINT, total BIGINT, "
             "events BIGINT, first_ts_ms BIGINT")
+# A session so far: its first and last time, the sum and number of its non-null counts, its
+# rows, and the smallest seq with that row's time.
+OPEN_SESSION = ["start", "last", "total", "numbers", "events", "first_seq", "first_ts_ms"]
 
 
-def sessions_batch(tables: BatchTables, gap_ms: int):
-    """foreachBatch body: drop rows behind the watermark of earlier batches, close
-    sessions that no later row can reach, keep the rows of open sessions as state."""
+def merged_sessions(parts: pd.DataFrame, gap_ms: int) -> pd.DataFrame:
+    """Join sessions, or single events, that lie at most ``gap_ms`` apart."""
+    parts = parts.sort_values("start", kind="stable")
+    reach = parts["last"].cummax().shift(fill_value=parts["last"].min())
+    group = (parts["start"] > reach + gap_ms).cumsum()
+    whole = parts.groupby(group).agg(
+        {"start": "min", "last": "max", "total": "sum", "numbers": "sum", "events": "sum"})
+    first = parts.assign(group=group).sort_values("first_seq").groupby("group")
+    return whole.join(first[["first_seq", "first_ts_ms"]].first())[OPEN_SESSION]
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        marks = tables.read_marks(batch_id - 1, ["max_ms"])
-        rows = batch.where(~F.col(END_COL)).select("seq", "session_key", "ts_ms", "n")
-        wm = marks["max_ms"]
-        kept = rows if wm is None else rows.where(F.col("ts_ms") + F.lit(gap_ms) > F.lit(wm))
-        pool = tables.read("open", batch_id - 1, SESSION_ROWS).unionByName(kept)
-        sessions = session_sums(pool, gap_ms)
-        if wm is None:
-            closes = F.lit(False)
-        else:
-            # Later kept rows have ts_ms > watermark - gap, so they cannot reach a
-            # session whose end is at most watermark - gap.
-            closes = F.col("session_end") + F.lit(gap_ms) <= F.lit(wm)
-        still_open = sessions.where(~closes).select(
-            "session_key", F.col("session_start").alias("_s"), F.col("session_end").alias("_e"))
-        open_rows = pool.join(still_open, (pool.session_key == still_open.session_key)
-                              & (pool.ts_ms >= still_open._s) & (pool.ts_ms < still_open._e),
-                              "left_semi")
-        tables.write(batch_id, {
-            "out": sessions.where(closes),
-            "open": open_rows,
-            "marks": marks_row(batch, marks, {"max_ms": F.col("ts_ms")}),
-        })
 
-    return process
+class SessionSums(StatefulProcessor):
+    """Per device, the open sessions as list state; a timer closes the earliest one.
+
+    Rows merge into the sessions chunk by chunk, so memory grows with the open sessions of
+    a device and not with its rows.
+    """
+
+    def __init__(self, gap_ms: int):
+        self.gap_ms = gap_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.open = handle.getListState("open", ", ".join(f"{c} BIGINT" for c in OPEN_SESSION))
+
+    def _close(self, key, sessions: pd.DataFrame, watermark_ms: int) -> pd.DataFrame:
+        """Keep what later rows can still reach, and return the other sessions."""
+        done = sessions["last"] + self.gap_ms <= watermark_ms
+        still_open = sessions[~done]
+        if len(still_open):
+            self.open.put([tuple(map(int, row)) for row in still_open.itertuples(index=False)])
+            self.handle.registerTimer(int(still_open["last"].min()) + self.gap_ms)
+        else:
+            self.open.clear()
+        closed = sessions[done]
+        return pd.DataFrame({
+            "session_key": key[0], "session_start": closed["start"],
+            "session_end": closed["last"] + self.gap_ms,
+            "total": closed["total"].astype("Int64").where(closed["numbers"] > 0),
+            "events": closed["events"], "first_ts_ms": closed["first_ts_ms"]})
+
+    def _kept(self) -> pd.DataFrame:
+        return pd.DataFrame(list(self.open.get()), columns=OPEN_SESSION, dtype="int64")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        sessions = self._kept()
+        for chunk in rows:
+            chunk = chunk[~chunk["is_end"]]
+            events = pd.DataFrame({
+                "start": chunk["ts_ms"], "last": chunk["ts_ms"], "total": chunk["n"].fillna(0),
+                "numbers": chunk["n"].notna(), "events": 1, "first_seq": chunk["seq"],
+                "first_ts_ms": chunk["ts_ms"]}).astype("int64")
+            if len(events):
+                sessions = merged_sessions(pd.concat([sessions, events]), self.gap_ms)
+        yield self._close(key, sessions, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield self._close(key, self._kept(), timerValues.getCurrentWatermarkInMs())
+
+    def close(self) -> None:
+        pass
+
+
+def session_sum_stream(events: DataFrame, gap_ms: int) -> DataFrame:
+    """Sums per device and session, appended once a session is closed.
+
+    A row is late when the gap after it ends at or before the largest earlier event time.
+    That is what a watermark with the gap as its delay drops.
+    """
+    ts_ms = F.when(F.col(END_COL), F.lit(END_OF_TIME_MS)).otherwise(F.col("ts_ms"))
+    return (events.select("seq", "session_key", "ts_ms", "n", F.col(END_COL).alias("is_end"),
+                          F.timestamp_millis(ts_ms).alias("event_time"))
+            .withWatermark("event_time", f"{gap_ms} milliseconds").groupBy("session_key")
+            .transformWithStateInPandas(SessionSums(gap_ms), SESSIONS, "Append", "EventTime"))
 
 
 # -- countdown inside a stream -------------------------------------------------------------

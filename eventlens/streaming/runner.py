@@ -49,6 +49,19 @@ def settings(spark: SparkSession, *values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def appended(spark: SparkSession, rows: DataFrame, folder: str, name: str, schema: StructType | str,
+             stop_after_batches: int | None = None) -> DataFrame:
+    """Run a query with one stateful operator to the end of its input, and read what it wrote.
+
+    The rows are appended to the table ``name`` of ``folder``; the query goes on from its
+    checkpoint there if it has run before.
+    """
+    with settings(spark, ROCKSDB, ONE_WATERMARK):
+        run_query(rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
+                  .option("checkpointLocation", f"{folder}/checkpoints/{name}"), stop_after_batches)
+    return spark.read.schema(schema).parquet(f"{folder}/{name}")
+
+
 class BatchTables:
     """Per-batch Parquet tables under one folder: outputs, open state and marks.
 

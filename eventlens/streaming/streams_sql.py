@@ -19,11 +19,13 @@ WHERE wm IS NULL OR (event_ms // 10000) * 10000 + 10000 > wm
 GROUP BY 1, 2, 3
 """
 
+_TEXTS_GIVEN = r"""
+  WHERE (topic = 'orders' AND order_id IS NOT NULL)
+     OR (topic = 'order-details' AND order_type IS NOT NULL AND order_detail IS NOT NULL)"""
+
 _JOIN_KEPT = r""",
 strict AS (
-  SELECT *, epoch_us("timestamp") // 3600000000 AS hb FROM valid
-  WHERE (topic = 'orders' AND order_id IS NOT NULL)
-     OR (topic = 'order-details' AND order_type IS NOT NULL AND order_detail IS NOT NULL)
+  SELECT *, epoch_us("timestamp") // 3600000000 AS hb FROM valid""" + _TEXTS_GIVEN + r"""
 ),
 bm AS (
   SELECT hb, max(CASE WHEN topic = 'orders' THEN event_ms END) AS mo,
@@ -53,7 +55,7 @@ FROM kept o JOIN kept d
 GROUP BY 1, 2, 3
 """
 
-ORDER_DETAIL_JOIN_STREAM = "WITH " + _DECODED + _JOIN_KEPT + r""",
+ORDER_DETAIL_JOIN_STREAM = "WITH " + _DECODED + _JOIN_KEPT.replace(_TEXTS_GIVEN, "") + r""",
 kept AS (
   SELECT v.*, epoch_us(v."timestamp") // 3600000000 AS hb2 FROM valid v
   JOIN marks m ON m.hb = epoch_us(v."timestamp") // 3600000000
