@@ -1,8 +1,9 @@
 """Links between vectors of one label by cosine, found by cross-polytope hashing.
 
 A hash rotates a vector by three rounds of random signs and a Hadamard transform and takes
-the axis that the result is nearest to. Two hashes name a bucket; a vector also goes to the
-buckets of its second-nearest axes. Whoever shares a bucket is compared exactly.
+the axis that the result is nearest to. A few hashes name a bucket; a vector also goes to the
+buckets of its second-nearest axes. Whoever shares a bucket is compared exactly. The more
+vectors there are, the more hashes name a bucket, so unrelated vectors rarely share one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,12 @@ from eventlens.llm.meetings import meeting_groups
 from eventlens.llm.staging import staged
 from eventlens.llm.words import mixed
 
-TABLES, HASHES = 14, 2
+LEAST_HASHES = 3
+
+
+def hashes_per_bucket(vectors: int, size: int) -> int:
+    """So many hashes that there are at least ten times as many buckets as vectors."""
+    return max(LEAST_HASHES, int(np.ceil(np.log(10 * max(1, vectors)) / np.log(2 * size))))
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -46,13 +52,17 @@ def nearest_axes(x: np.ndarray, seed: int) -> np.ndarray:
     return axes.astype(np.uint64)
 
 
-def bucket_keys(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Per row, the buckets of all tables: the nearest one and those one step away."""
+def bucket_keys(x: np.ndarray, labels: np.ndarray, hashes: int) -> np.ndarray:
+    """Per row, the buckets of all tables: the nearest one and those one step away.
+
+    Eight tables for three hashes, and four more for each further one, miss less than 1 in
+    100 of the pairs with a cosine of 0.93, and fewer of closer ones.
+    """
     found = []
-    for table in range(TABLES):
+    for table in range(4 * (hashes - 1)):
         own = mixed(labels.astype(np.int64).view(np.uint64), table + 1)
-        axes = [nearest_axes(x, HASHES * table + k) for k in range(HASHES)]
-        for away in (None, *range(HASHES)):
+        axes = [nearest_axes(x, hashes * table + k) for k in range(hashes)]
+        for away in (None, *range(hashes)):
             key = own
             for k, a in enumerate(axes):
                 key = mixed(key) + a[:, int(k == away)]
@@ -67,11 +77,11 @@ def _matrix(vectors: pd.Series, size: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _buckets(size: int):
+def _buckets(size: int, hashes: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                keys = bucket_keys(_matrix(batch["vector"], size), batch["label"].to_numpy())
+                keys = bucket_keys(_matrix(batch["vector"], size), batch["label"].to_numpy(), hashes)
                 yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), keys.shape[1]),
                                     "bucket": keys.ravel()})
     return run
@@ -127,9 +137,10 @@ def vector_links(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         "distinct-vectors")
     longest = distinct.agg(F.max(F.size("vector"))).first()[0] or 1
     size = 1 << (longest - 1).bit_length()
+    hashes = hashes_per_bucket(distinct.count(), size)
     named = distinct.where("id is not null").select("id", "label", "copies", "vector")
     meetings = staged(meeting_groups(
-        named.select("id", "label", "vector").mapInPandas(_buckets(size), "id long, bucket long"),
+        named.select("id", "label", "vector").mapInPandas(_buckets(size, hashes), "id long, bucket long"),
         "vectors"), "vector-meetings")
     every = meetings.groupBy("id").agg(F.collect_list("meeting").alias("meetings"))
     met = named.join(every, "id").withColumn("meeting", F.explode("meetings"))

@@ -160,6 +160,20 @@ def test_vector_links_equal_brute_force(spark):
     assert all(r["n_links"] == 0 and r["kept"] for r in got if r["vec_id"] >= 900)
 
 
+@pytest.mark.parametrize("vectors", [50_000, 100_000_000])
+def test_pairs_at_the_threshold_share_a_bucket_at_any_size(vectors):
+    rng = np.random.default_rng(7)
+    a, noise = rng.normal(size=(2, 2000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    noise -= (noise * a).sum(axis=1, keepdims=True) * a
+    b = 0.93 * a + np.sqrt(1 - 0.93**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    hashes, labels = vector_links.hashes_per_bucket(vectors, 64), np.zeros(2000, int)
+    keys_a, keys_b = (vector_links.bucket_keys(x, labels, hashes) for x in (a, b))
+    met = [bool(set(x) & set(y)) for x, y in zip(keys_a.tolist(), keys_b.tolist())]
+    strangers = [bool(set(x) & set(y)) for x, y in zip(keys_a.tolist(), keys_b[1:].tolist())]
+    assert np.mean(met) >= 0.97 and np.mean(strangers) < 0.01
+
+
 def test_tagger_gradient_matches_differences():
     rng, tagger = np.random.default_rng(0), SpanTagger(1)
     x, tags = rng.integers(0, 90, (3, 7)), rng.integers(0, 3, (3, 7))
