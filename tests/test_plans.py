@@ -63,4 +63,4 @@ def test_fraud_lag_needs_one_shuffle(spark, sf001):
                                         (jobs.parse_create_time, 1)])
 def test_each_message_is_parsed_once(spark, sf001, job, topics):
     plan = _plan(job(spark, sf001)).split("== Optimized Logical Plan ==")[1]
-    assert plan.split("== Physical Plan ==")[0].count(".parseJson(") == topics, plan
+    assert plan.split("== Physical Plan ==")[0].count("from_json(ArrayType(") == topics, plan
