@@ -50,25 +50,27 @@ def settings(spark: SparkSession, *values: Mapping[str, str]) -> Iterator[None]:
 
 
 ROWS_PER_STATE_PARTITION = 500_000
+PYTHON_ROWS_PER_STATE_PARTITION = 2_000  # Python state functions take far longer per key
 
 
-def state_partitions(spark: SparkSession, rows: int) -> dict[str, str]:
+def state_partitions(spark: SparkSession, rows: int, each: int = ROWS_PER_STATE_PARTITION) -> dict[str, str]:
     """As many state partitions as ``rows`` of input need, at most the session's number.
 
     Each one costs every micro-batch some files, and a checkpoint keeps its number for life.
     """
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return {"spark.sql.shuffle.partitions": str(min(most, 1 + rows // ROWS_PER_STATE_PARTITION))}
+    return {"spark.sql.shuffle.partitions": str(min(most, 1 + rows // each))}
 
 
 def appended(spark: SparkSession, rows: DataFrame, folder: str, name: str, schema: StructType | str,
-             stop_after_batches: int | None = None, conf: Mapping[str, str] | None = None) -> DataFrame:
+             stop_after_batches: int | None = None, conf: Mapping[str, str] | None = None,
+             each: int = ROWS_PER_STATE_PARTITION) -> DataFrame:
     """Run a query with one stateful operator to the end of its input, and read what it wrote.
 
     The rows are appended to the table ``name`` of ``folder``; the query goes on from its
     checkpoint there if it has run before. The slices it replays are in ``folder``/source.
     """
-    partitions = state_partitions(spark, spark.read.parquet(f"{folder}/source").count())
+    partitions = state_partitions(spark, spark.read.parquet(f"{folder}/source").count(), each)
     with settings(spark, ONE_WATERMARK, partitions, conf or {}):
         run_query(rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
                   .option("checkpointLocation", f"{folder}/checkpoints/{name}"), stop_after_batches)
