@@ -13,12 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.staging import (
-    broadcast_if_small,
-    shuffle_partitions,
-    staged,
-    without_documents,
-)
+from eventlens.llm.staging import broadcast_if_small, one_of_each, shuffle_partitions, staged
 
 FINGERPRINT_BITS = 44
 ROWS_PER_PART = 500_000
@@ -133,5 +128,11 @@ def exact_copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, that stay in their group of equal texts."""
-    return without_documents(docs, exact_copy_groups(docs).where("not kept"))
+    """The rows of ``docs``, all columns, without all but one of each group of equal texts.
+
+    The row with the largest doc_id stays, and one of several equal rows. Null and empty
+    texts are equal.
+    """
+    def groups(rows: DataFrame) -> DataFrame:
+        return exact_copy_groups(rows).select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
+    return one_of_each(docs, groups, largest=True)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components, local_roots
 from eventlens.llm.meetings import meeting_groups
-from eventlens.llm.staging import broadcast_if_small, limit_batches, staged, without_documents
+from eventlens.llm.staging import broadcast_if_small, limit_batches, one_of_each, staged
 from eventlens.llm.words import mixed, shingle_set
 
 SLOT_BITS = 20
@@ -148,5 +148,12 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, all columns, whose document stays in its group of near copies."""
-    return without_documents(docs, near_copy_groups(docs, words, percent).where("not kept"))
+    """The rows of ``docs``, all columns, without all but one of each group of near copies.
+
+    The row with the smallest doc_id stays, and one of several equal rows. Texts without words
+    all stay.
+    """
+    def groups(rows: DataFrame) -> DataFrame:
+        return near_copy_groups(rows, words, percent).select(
+            F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    return one_of_each(docs, groups, largest=False)

@@ -58,9 +58,13 @@ def _variants(line: Column, at: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The lines of all texts that hold more than white space."""
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .select(F.struct("doc_id", "line_no").alias("place"), "line",
+    """The lines of all texts that hold more than white space.
+
+    Places sort by doc_id and line_no; a hash parts the texts of a repeated doc_id.
+    """
+    return (docs.select("doc_id", F.xxhash64("text").alias("of_text"),
+                        F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+            .select(F.struct("doc_id", "of_text", "line_no").alias("place"), "line",
                     F.char_length("line").alias("chars")).where(F.col("line").rlike(r"\S")))
 
 
@@ -76,7 +80,8 @@ def _one_edit_later(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     hits = staged(keys.join(broadcast_if_small(shared), "around")
                   .groupBy("line").agg(F.collect_set("around").alias("hits")), "suspect-lines")
     texts = staged(_lines(docs).withColumnRenamed("line", "text").join(
-        broadcast_if_small(hits.select(F.col("line").alias("place"))), "place"), "suspect-texts")
+        broadcast_if_small(hits.select(F.col("line").alias("place"))), "place")
+        .groupBy("place").agg(F.first("text").alias("text"), F.first("chars").alias("chars")), "suspect-texts")
     shares = F.filter(_all_segments("text"), lambda at: F.array_contains("hits", at["around"]))
     suspects = (texts.withColumnRenamed("place", "line").join(hits, "line")
                 .select("line", "text", shares.alias("segments")))
@@ -107,19 +112,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     occurrence; the earlier columns then name the earliest such line, and are null for
     lines that are kept. Lines of any length are compared, so two lines of one character are
     one edit apart. Only doc_id and text are read. Null and empty texts have no such lines,
-    and rows without doc_id come first.
+    and rows without doc_id come first. Of rows that repeat both doc_id and text, one counts
+    as the first; different texts of one doc_id follow each other.
     """
     lines = staged(_lines(docs).select(
-        "place", F.unhex(F.md5("line")).alias("digest"),
+        "place", F.monotonically_increasing_id().alias("row"), F.unhex(F.md5("line")).alias("digest"),
         F.transform(_all_segments("line"), lambda at: at["around"]).alias("arounds")), "line-keys")
-    distinct = staged(lines.groupBy("digest").agg(F.min("place").alias("line"),
-                                                  F.first("arounds").alias("arounds")),
-                      "distinct-lines")
+    distinct = staged(lines.groupBy("digest").agg(F.min(F.struct("place", "row")).alias("at"),
+                                                  F.first("arounds").alias("arounds"))
+                      .select("digest", F.col("at.place").alias("line"), F.col("at.row").alias("first_row"),
+                              "arounds"), "distinct-lines")
     later = _one_edit_later(docs, distinct)
-    firsts = staged(distinct.select("digest", "line").join(later, "line", "left")
-                    .select("digest", F.coalesce("earlier", "line").alias("first")), "first-lines")
-    kept = F.col("place") == F.col("first")
-    return (lines.select("place", "digest").join(firsts, "digest")
+    firsts = staged(distinct.select("digest", "line", "first_row").join(later, "line", "left")
+                    .select("digest", "first_row", F.coalesce("earlier", "line").alias("first")), "first-lines")
+    kept = (F.col("place") == F.col("first")) & (F.col("row") == F.col("first_row"))
+    return (lines.select("place", "row", "digest").join(firsts, "digest")
             .select("place.doc_id", "place.line_no", kept.alias("kept"),
                     F.when(~kept, F.col("first.doc_id")).alias("earlier_doc_id"),
                     F.when(~kept, F.col("first.line_no")).alias("earlier_line_no")))

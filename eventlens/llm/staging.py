@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.session import scratch_path
@@ -42,13 +44,35 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, whose doc_id isn't in ``dropped``.
+def text_key(text: Column) -> Column:
+    """A digest that tells texts apart; null counts as empty."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
+def one_of_each(docs: DataFrame, groups: Callable[[DataFrame], DataFrame], largest: bool) -> DataFrame:
+    """The rows of ``docs``, all columns, without all but one of each group.
 
-    Rows without doc_id stay.
+    ``groups`` gets rows of (doc_id, text), in which doc_id is a number of the row's own, and
+    returns (row, group). So rows without doc_id, and rows that repeat one, are judged by their
+    own texts. The row with the smallest doc_id stays, or with the largest one; one without
+    doc_id only if the group has no other.
     """
-    gone = broadcast_if_small(staged(dropped.select("doc_id").distinct(), "dropped-documents"))
-    return docs.join(gone, "doc_id", "left_anti")
+    rows = staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")),
+                  "numbered-documents")
+    found = staged(groups(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))),
+                   "grouped-rows")
+    shared = staged(found.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group"),
+                    "shared-groups")
+    members = staged(found.join(broadcast_if_small(shared), "group"), "group-members")
+    doc_id = F.col("doc.doc_id")
+    ids = rows.select("row", F.struct(doc_id.isNull(), F.bitwise_not(doc_id) if largest else doc_id,
+                                      "row").alias("rank"))
+    stays = staged(ids.join(broadcast_if_small(members), "row").groupBy("group")
+                   .agg(F.min("rank")["row"].alias("stays")), "staying-rows")
+    gone = staged(members.join(broadcast_if_small(stays), "group").where("row != stays").select("row"),
+                  "dropped-rows")
+    return (rows.join(broadcast_if_small(gone), "row", "left_anti")
+            .select(*[F.col("doc")[c].alias(c) for c in docs.columns]))
 
 
 def shuffle_partitions(df: DataFrame) -> int:

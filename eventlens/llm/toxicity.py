@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.staging import limit_batches, staged, without_documents
+from eventlens.llm.staging import broadcast_if_small, limit_batches, shuffle_partitions, staged, text_key
 
 EXAMPLES = 20_000  # labelled documents that the scores rest on, at most
 LEAST_EVIDENCE = 15.0  # log-likelihood ratio that a term needs; by chance 1 in 9,000 has it
@@ -26,6 +26,7 @@ NEIGHBOURS = 15
 BLOCK = 64
 STEM_LETTERS = 5
 CACHED_WORDS = 400_000
+SEARCHES_PER_TASK = 20_000
 
 
 def terms_of(word: bytes) -> list[str]:
@@ -186,8 +187,10 @@ def _vectors(terms: list[str]):
         for batch in batches:
             found = [counter.count(text.as_py()) for text in batch.column("text")]
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array([t for t, _ in found], pa.list_(pa.int64())),
-                 pa.array([c for _, c in found], pa.list_(pa.int64()))], ["doc_id", "terms", "counts"])
+                [batch.column("doc_id"), batch.column("text_key"),
+                 pa.array([t for t, _ in found], pa.list_(pa.int64())),
+                 pa.array([c for _, c in found], pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "terms", "counts"])
     return run
 
 
@@ -223,8 +226,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if there is no labelled one. Labels that are null or have no document are ignored, and
     repeated rows are scored alike.
     """
+    return _scores(docs, labels).drop("text_key")
+
+
+def _scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     limit_batches(docs.sparkSession)
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"),
+                        text_key(F.col("text")).alias("text_key"))
     taught = (labels.where("toxic is not null").where(fold("doc_id") != 0)
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     share = min(1.0, EXAMPLES / max(1, taught.count()))
@@ -238,12 +246,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
                .withColumn("evidence", _evidence(F.col("n"), F.col("toxic"), all_n, all_toxic))
                .where(F.col("evidence") >= LEAST_EVIDENCE))
     terms = sorted(row["term"] for row in telling.select("term").collect())
-    vectors = staged(texts.mapInArrow(_vectors(terms), "doc_id long, terms array<long>, counts array<long>"),
-                     "term-vectors")
+    vectors = staged(texts.mapInArrow(
+        _vectors(terms), "doc_id long, text_key binary, terms array<long>, counts array<long>"), "term-vectors")
     seen = dict(vectors.select("terms").mapInArrow(_frequencies(len(terms)), "term long, n long")
                 .groupBy("term").agg(F.sum("n")).collect())
     frequency = np.array([seen.get(k, 0) for k in range(len(terms))], float)
-    idf = np.log((1 + vectors.count()) / (1 + frequency)) + 1
+    rows = vectors.count()
+    idf = np.log((1 + rows) / (1 + frequency)) + 1
 
     known = vectors.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
     asked = list(zip((np.asarray(t, np.int64) for t in known["terms"]),
@@ -261,14 +270,22 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
                     for t, c in zip(batch.column("terms"), batch.column("counts"))]
             score, example, cosine = zip(*rows) if rows else ([], [], [])
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(score, pa.float64()), pa.array(example, pa.int64()),
-                 pa.array(cosine, pa.float64())], ["doc_id", "score", "nearest_doc_id", "cosine"])
-
-    return (vectors.mapInArrow(scored, "doc_id long, score double, nearest_doc_id long, cosine double")
-            .select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score",
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(score, pa.float64()),
+                 pa.array(example, pa.int64()), pa.array(cosine, pa.float64())],
+                ["doc_id", "text_key", "score", "nearest_doc_id", "cosine"])
+
+    # The vectors are small files that few tasks would read, but each row takes a search.
+    spread = vectors.repartition(max(shuffle_partitions(docs), rows // SEARCHES_PER_TASK))
+    return (spread.mapInArrow(scored, "doc_id long, text_key binary, score double, "
+                              "nearest_doc_id long, cosine double")
+            .select("doc_id", "text_key", (fold("doc_id") == 0).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted"), "nearest_doc_id", "cosine"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, that aren't predicted to be toxic."""
-    return without_documents(docs, toxicity_scores(docs, labels).where("predicted = 1"))
+    """The rows of ``docs``, all columns, whose texts aren't predicted to be toxic.
+
+    Rows go by their texts, so those without doc_id or with a repeated one are judged alike.
+    """
+    toxic = staged(_scores(docs, labels).where("predicted = 1").select("text_key").distinct(), "toxic-texts")
+    return docs.join(broadcast_if_small(toxic), text_key(docs["text"]) == toxic["text_key"], "left_anti")
