@@ -38,7 +38,7 @@ def first_delivery(key: tuple, chunks: Iterator[pd.DataFrame], landed: GroupStat
     first = None
     for chunk in chunks:  # only one row is kept, however often the message was delivered
         chunk = chunk if first is None else pd.concat([first, chunk])
-        first = chunk.sort_values(_ARRIVAL).head(1)
+        first = chunk if len(chunk) == 1 else chunk.sort_values(_ARRIVAL).head(1)
     landed.update((True,))
     yield first.drop(columns="digest")
 

@@ -25,8 +25,11 @@ from pyspark.sql.types import StructType
 from eventlens.sources.replay import END_COL, END_OF_TIME_MS
 
 
+# State on disk, of which a batch saves only its changes; a join keeps both sides in one store.
 ROCKSDB = {"spark.sql.streaming.stateStore.providerClass":
-           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+           "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+           "spark.sql.streaming.join.stateFormatVersion": "3"}
 # A row is late by the watermark of the batch it comes in, not by the one before. Spark
 # offers this for queries with a single stateful operator.
 ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
@@ -63,15 +66,14 @@ def state_partitions(spark: SparkSession, rows: int, each: int = ROWS_PER_STATE_
 
 
 def appended(spark: SparkSession, rows: DataFrame, folder: str, name: str, schema: StructType | str,
-             stop_after_batches: int | None = None, conf: Mapping[str, str] | None = None,
-             each: int = ROWS_PER_STATE_PARTITION) -> DataFrame:
+             stop_after_batches: int | None = None, each: int = ROWS_PER_STATE_PARTITION) -> DataFrame:
     """Run a query with one stateful operator to the end of its input, and read what it wrote.
 
     The rows are appended to the table ``name`` of ``folder``; the query goes on from its
     checkpoint there if it has run before. The slices it replays are in ``folder``/source.
     """
     partitions = state_partitions(spark, spark.read.parquet(f"{folder}/source").count(), each)
-    with settings(spark, ONE_WATERMARK, partitions, conf or {}):
+    with settings(spark, ONE_WATERMARK, ROCKSDB, partitions):
         run_query(rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
                   .option("checkpointLocation", f"{folder}/checkpoints/{name}"), stop_after_batches)
     return spark.read.schema(schema).parquet(f"{folder}/{name}")
