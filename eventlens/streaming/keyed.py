@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -22,20 +22,51 @@ ALERT_SCHEMA = StructType([
     StructField("received_at", TimestampType()), StructField("flag_txn_id", LongType()),
     StructField("amount", DoubleType()),
 ])
-# The flag an account carries between micro-batches: the flagging row and its time.
-FLAG_STATE = StructType([StructField("flag_txn_id", LongType()),
-                         StructField("flag_us", LongType())])
+ALERT_COLUMNS = ALERT_SCHEMA.names
+# The flags that accounts carry between micro-batches: the flagging rows and their times.
+FLAG_STATE = "account_id ARRAY<BIGINT>, txn_id ARRAY<BIGINT>, us ARRAY<BIGINT>"
+FLAG_COLUMNS = ["account_id", "txn_id", "us"]
+# A state function is called for a group of accounts or devices, since a call costs about as
+# much as some thousand rows.
+ROWS_PER_CALL = 50_000
+
+
+def group_of(column: str, groups: int) -> Column:
+    """One of so many groups of the values of a column."""
+    return F.pmod(F.xxhash64(column), F.lit(groups)).cast("int")
+
+
+def run_flags(rows: pd.DataFrame, flags: pd.DataFrame, small: float, large: float
+              ) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Large rows directly after a small one of their account, and the flags after all rows.
+
+    ``flags`` are the accounts' small rows that came last before these. The large rows carry
+    flag_txn_id and flag_us, the flag they met.
+    """
+    rows = pd.concat([flags.assign(known=False, small=True, large=False), pd.DataFrame({
+        "account_id": rows["account_id"], "txn_id": rows["txn_id"],
+        "us": rows["received_at"].astype("datetime64[us]").astype("int64"), "known": True,
+        "small": rows["amount"] < small, "large": rows["amount"] > large}).join(
+            rows.drop(columns=["account_id", "txn_id"]))], ignore_index=True)
+    rows = rows.sort_values(["account_id", "known", "us", "txn_id"], kind="stable", ignore_index=True)
+    account, is_small = rows["account_id"].to_numpy(), rows["small"].to_numpy(bool)
+    same = account[1:] == account[:-1]
+    met = np.flatnonzero(same & is_small[:-1] & rows["large"].to_numpy(bool)[1:])
+    found = rows.iloc[met + 1].assign(flag_txn_id=rows["txn_id"].to_numpy()[met],
+                                      flag_us=rows["us"].to_numpy()[met])
+    last = np.r_[~same, True] if len(rows) else np.zeros(0, bool)
+    return found, rows[last & is_small]
 
 
 def flag_alerts(small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT,
                 expiry_s: int = FLAG_EXPIRY_S):
-    """State function for ``applyInPandasWithState`` keyed by account and part of its time.
+    """State function for ``applyInPandasWithState`` keyed by a group of accounts and part of time.
 
-    The rows of a part in one micro-batch are sorted by (received_at, txn_id) and run
-    through the rule with numpy: a row alerts when the account is flagged (by the
-    state carried in, or by the row directly before it), the flag is younger than the
-    expiry, and the amount is large. Only the last row decides the flag carried out. Rows
-    with ``context`` belong to the part before and raise no alert here.
+    The rows of each account in one micro-batch are taken by (received_at, txn_id): a row
+    alerts when the account is flagged (by the state carried in, or by the row directly
+    before it), the flag is younger than the expiry, and the amount is large. Only an
+    account's last row decides the flag carried out. Rows with ``context`` belong to the part
+    before and raise no alert here.
     """
     expiry_us = expiry_s * 1_000_000
 
@@ -43,29 +74,20 @@ def flag_alerts(small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT,
         if state.hasTimedOut:
             state.remove()
             return
+        carried = state.get if state.exists else ([], [], [])
+        flags = pd.DataFrame(dict(zip(FLAG_COLUMNS, carried)), dtype="int64")
         rows = pd.concat(list(chunks), ignore_index=True)
-        rows["us"] = rows["received_at"].astype("datetime64[us]").astype("int64")
-        rows = rows.sort_values(["us", "txn_id"], kind="stable").reset_index(drop=True)
-        amount = rows["amount"].to_numpy(dtype="float64", na_value=np.nan)
-        t = rows["us"].to_numpy()
-        ids = rows["txn_id"].to_numpy()
-        # The flag seen by a row comes from the row before it: any row clears, a small one sets.
-        small_rows = amount < small
-        carried = state.get if state.exists else None
-        flagged = np.r_[carried is not None, small_rows[:-1]]
-        flag_id = np.r_[carried[0] if carried else 0, ids[:-1]]
-        flag_t = np.r_[carried[1] if carried else 0, t[:-1]]
-        alert = (flagged & (t - flag_t < expiry_us) & (amount > large)
-                 & ~rows["context"].to_numpy(dtype=bool))
-        if small_rows[-1]:
-            state.update((int(ids[-1]), int(t[-1])))
-            expires_ms = int(t[-1]) // 1000 + expiry_s * 1000
-            state.setTimeoutTimestamp(max(expires_ms, state.getCurrentWatermarkMs() + 1))
+        latest = int(rows["received_at"].max().value // 1000)
+        found, flags = run_flags(rows, flags, small, large)
+        flags = flags[flags["us"] > latest - expiry_us]  # later rows find the others expired
+        if len(flags):
+            state.update(tuple(flags[c].tolist() for c in FLAG_COLUMNS))
+            state.setTimeoutTimestamp(max(latest // 1000 + expiry_s * 1000,
+                                          state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
-        out = rows.loc[alert, ["account_id", "txn_id", "received_at", "amount"]].copy()
-        out["flag_txn_id"] = flag_id[alert]
-        yield out[["account_id", "txn_id", "received_at", "flag_txn_id", "amount"]]
+        young = found["us"] - found["flag_us"] < expiry_us
+        yield found.loc[young & ~found["context"].astype(bool), ALERT_COLUMNS]
 
     return run
 
@@ -73,20 +95,27 @@ def flag_alerts(small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT,
 PART_S = 600
 
 
-def fraud_alert_stream(txns: DataFrame, part_s: int = PART_S, expiry_s: int = FLAG_EXPIRY_S) -> DataFrame:
+def part_of(at: Column, part_s: int = PART_S) -> Column:
+    return F.floor(F.unix_micros(at) / (part_s * 1_000_000))
+
+
+def fraud_alert_stream(txns: DataFrame, groups: int = 1, part_s: int = PART_S,
+                       expiry_s: int = FLAG_EXPIRY_S) -> DataFrame:
     """The alerts of a transaction stream; flags live in Spark's state store until they expire.
 
-    No task holds a whole account: its time is cut into parts of ``part_s`` seconds. A flag
-    outlives its part by less than ``expiry_s``, so the rows of that last stretch go to the next
-    part too, as context. Batches must come in order of received_at.
+    No task holds a whole account: time is cut into parts of ``part_s`` seconds, and the
+    accounts into ``groups``. A flag outlives its part by less than ``expiry_s``, so the rows of
+    that last stretch go to the next part too, as context. Batches must come in order of
+    received_at.
     """
-    part = lambda at: F.floor(F.unix_micros(at) / (part_s * 1_000_000))
-    own, following = part(F.col("received_at")), part(F.col("received_at") + F.make_dt_interval(secs=F.lit(expiry_s)))
+    own = part_of(F.col("received_at"), part_s)
+    following = part_of(F.col("received_at") + F.make_dt_interval(secs=F.lit(expiry_s)), part_s)
     rows = (txns.select("account_id", "txn_id", "amount", "received_at")
             .withWatermark("received_at", f"{expiry_s} seconds")
             .withColumn("part", F.explode(F.array_distinct(F.array(own, following))))
-            .withColumn("context", F.col("part") != own))
-    return (rows.groupBy("account_id", "part")
+            .withColumn("context", F.col("part") != own)
+            .withColumn("accounts", group_of("account_id", groups)))
+    return (rows.groupBy("accounts", "part")
             .applyInPandasWithState(flag_alerts(expiry_s=expiry_s), ALERT_SCHEMA, FLAG_STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
@@ -193,70 +222,56 @@ def countdown_batch(tables: BatchTables):
 
 # -- the alert rule with processing-time timers -------------------------------------------
 
-ALERT_COLUMNS = ["account_id", "txn_id", "received_at", "flag_txn_id", "amount"]
+class FlagWithTimer(StatefulProcessor):
+    """Per group of accounts: their flags in one value, and processing-time timers that clear them.
 
+    Rows of one account in one micro-batch are taken by (received_at, txn_id). A flagged
+    account alerts on an amount above ``large``; any row clears the flag; an amount below
+    ``small`` sets the flag and a timer ``expiry_s`` of processing time ahead, which the flags
+    of one micro-batch share. An expiring timer clears those flags and emits nothing. This is
+    the live-feed form: the clock is the micro-batch's processing time, so a fast replay
+    rarely lets a timer expire.
+    """
 
-def flag_with_timer(small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT,
-                    expiry_s: int = FLAG_EXPIRY_S) -> StatefulProcessor:
-    """A stateful processor for the alert rule with processing-time timers.
+    def __init__(self, small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT,
+                 expiry_s: int = FLAG_EXPIRY_S):
+        self.small, self.large, self.expiry_ms = small, large, expiry_s * 1000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.flags = handle.getValueState("flags", f"{FLAG_STATE}, expires_ms ARRAY<BIGINT>")
+
+    def _kept(self) -> pd.DataFrame:
+        kept = self.flags.get() if self.flags.exists() else ([], [], [], [])
+        return pd.DataFrame(dict(zip([*FLAG_COLUMNS, "expires_ms"], kept)), dtype="int64")
+
+    def _keep(self, flags: pd.DataFrame) -> None:
+        if len(flags):
+            self.flags.update(tuple(flags[c].tolist() for c in [*FLAG_COLUMNS, "expires_ms"]))
+        else:
+            self.flags.clear()
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        expires_ms = timerValues.getCurrentProcessingTimeInMs() + self.expiry_ms
+        batch = pd.concat(list(rows), ignore_index=True).assign(expires_ms=expires_ms)
+        found, flags = run_flags(batch, self._kept(), self.small, self.large)
+        self._keep(flags)
+        if flags["known"].any():
+            self.handle.registerTimer(expires_ms)
+        yield found[ALERT_COLUMNS]
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        flags = self._kept()
+        self._keep(flags[flags["expires_ms"] > expiredTimerInfo.getExpiryTimeInMs()])
+        yield pd.DataFrame([], columns=ALERT_COLUMNS)
+
+    def close(self) -> None:
+        pass
 
-    The class is built here so that it travels to the Python workers with the job.
-    """
 
-    class FlagWithTimer(StatefulProcessor):
-        """Per account: a flag in value state and a processing-time timer that clears it.
-
-        Rows of one account in one micro-batch are taken by (received_at, txn_id). A
-        flagged account alerts on an amount above ``large``; any row clears the flag and
-        deletes its timer; an amount below ``small`` sets the flag and a timer
-        ``expiry_s`` of processing time ahead. An expiring timer clears the flag and
-        emits nothing. This is the live-feed form: the clock is the micro-batch's
-        processing time, so a fast replay rarely lets a timer expire.
-        """
-
-        def __init__(self, small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT,
-                     expiry_s: int = FLAG_EXPIRY_S):
-            self.small, self.large, self.expiry_ms = small, large, expiry_s * 1000
-
-        def init(self, handle: StatefulProcessorHandle) -> None:
-            self.handle = handle
-            self.flag = handle.getValueState("flag", "flag_txn_id BIGINT, expires_ms BIGINT")
-
-        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-            batch = pd.concat(list(rows), ignore_index=True).sort_values(
-                ["received_at", "txn_id"], kind="stable")
-            now = timerValues.getCurrentProcessingTimeInMs()
-            flag = tuple(self.flag.get()) if self.flag.exists() else None
-            alerts = []
-            for row in batch.itertuples(index=False):
-                amount = None if pd.isna(row.amount) else float(row.amount)
-                if flag is not None and amount is not None and amount > self.large:
-                    alerts.append((row.account_id, row.txn_id, row.received_at, flag[0], amount))
-                if flag is not None:
-                    self.handle.deleteTimer(flag[1])
-                    flag = None
-                if amount is not None and amount < self.small:
-                    flag = (int(row.txn_id), now + self.expiry_ms)
-                    self.handle.registerTimer(flag[1])
-            if flag is None:
-                self.flag.clear()
-            else:
-                self.flag.update(flag)
-            yield pd.DataFrame(alerts, columns=ALERT_COLUMNS)
-
-        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-            self.flag.clear()
-            yield pd.DataFrame([], columns=ALERT_COLUMNS)
-
-        def close(self) -> None:
-            pass
-
-    return FlagWithTimer(small, large, expiry_s)
-
-
-def timed_alert_stream(txns: DataFrame) -> DataFrame:
-    """Alerts of a live transaction stream with processing-time flag expiry."""
-    return (txns.select("account_id", "txn_id", "amount", "received_at")
-            .groupBy("account_id")
-            .transformWithStateInPandas(flag_with_timer(), ALERT_SCHEMA, "Append",
-                                        "ProcessingTime"))
+def timed_alert_stream(txns: DataFrame, groups: int = 1) -> DataFrame:
+    """Alerts of a live transaction stream with processing-time flag expiry, by groups of accounts."""
+    return (txns.select("account_id", "txn_id", "amount", "received_at",
+                        group_of("account_id", groups).alias("accounts"))
+            .groupBy("accounts")
+            .transformWithStateInPandas(FlagWithTimer(), ALERT_SCHEMA, "Append", "ProcessingTime"))
