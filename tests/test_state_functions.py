@@ -24,3 +24,17 @@ def test_flags_of_many_accounts_stay_apart():
     found, flags = keyed.run_flags(_txns((3, 15, 900.0, 5), (2, 16, 900.0, 6)), flags, 1.0, 500.0)
     assert found[["account_id", "txn_id", "flag_txn_id"]].values.tolist() == [[2, 16, 13]]
     assert not len(flags)
+
+
+def test_one_call_raises_the_alerts_of_all_its_accounts():
+    kept = SimpleNamespace(hasTimedOut=False, exists=False, setTimeoutTimestamp=lambda ms: None,
+                           getCurrentWatermarkMs=lambda: 0)
+    kept.update = lambda value: vars(kept).update(get=value, exists=True)
+    kept.remove = lambda: vars(kept).update(exists=False)
+    run = keyed.flag_alerts()
+    first = _txns((1, 10, 0.5, 0), (2, 11, 0.5, 50), (3, 12, 0.5, 51), (3, 13, 501.0, 52))
+    alerts = pd.concat(run((0, 0), iter([first.assign(context=False)]), kept))
+    assert alerts["txn_id"].tolist() == [13]
+    later = _txns((1, 14, 501.0, 60), (2, 15, 501.0, 61))  # account 1's flag is 60 s old
+    alerts = pd.concat(run((0, 0), iter([later.assign(context=False)]), kept))
+    assert alerts[["txn_id", "flag_txn_id"]].values.tolist() == [[15, 11]]
