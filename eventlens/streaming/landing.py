@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.functions.json import DETAIL_FIELDS, decode_messages
 from eventlens.plans.orders import DETAILS, ORDERS
@@ -30,17 +30,18 @@ QUARANTINE = ("topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP,
 _ARRIVAL = ["arrival", "topic", "partition", "offset"]
 
 
-def first_delivery(key: tuple, chunks: Iterator[pd.DataFrame], landed: GroupState
-                   ) -> Iterator[pd.DataFrame]:
-    """The earliest delivery of one message in a batch, unless an earlier batch had one."""
-    if landed.exists:
-        return
-    first = None
-    for chunk in chunks:  # only one row is kept, however often the message was delivered
-        chunk = chunk if first is None else pd.concat([first, chunk])
-        first = chunk if len(chunk) == 1 else chunk.sort_values(_ARRIVAL).head(1)
-    landed.update((True,))
-    yield first.drop(columns="digest")
+def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the deliveries in a partition, the earliest one of each message."""
+    def firsts(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("message", *_ARRIVAL)])
+        message = rows["message"].combine_chunks()
+        new = pc.not_equal(message[1:], message[:-1])
+        return rows.filter(pa.concat_arrays([pa.array([True]), new]))
+
+    # Batch by batch first, so that a message delivered very often takes little memory.
+    found = [firsts(pa.Table.from_batches([batch])) for batch in batches if batch.num_rows]
+    if found:
+        yield from firsts(pa.concat_tables(found)).to_batches()
 
 
 def typed_messages(records: DataFrame) -> DataFrame:
@@ -56,10 +57,13 @@ def landed_messages(records: DataFrame) -> DataFrame:
     Records must come in arrival order from batch to batch; within one, any order will do.
     """
     columns = [field.split()[0] for field in MESSAGES.split(", ")]
-    valid = typed_messages(records).where("reason is null").withColumnRenamed("timestamp", "arrival")
-    return (valid.select(*columns, F.sha2("value", 256).alias("digest")).groupBy("kind", "digest")
-            .applyInPandasWithState(first_delivery, MESSAGES, "landed BOOLEAN", "append",
-                                    GroupStateTimeout.NoTimeout))
+    is_order = (F.col("topic") == ORDERS).cast("string").cast("binary")
+    message = F.unhex(F.sha2(F.concat(is_order, F.col("value")), 256))
+    # Deliveries of one message meet before they are decoded, which takes most of the time.
+    met = records.withColumn("message", message).repartition("message")
+    valid = typed_messages(met).where("reason is null").withColumnRenamed("timestamp", "arrival")
+    return (valid.select(*columns, "message").mapInArrow(first_deliveries, f"{MESSAGES}, message BINARY")
+            .dropDuplicates(["message"]).select(*columns))
 
 
 def land_order_feed(records: DataFrame, folder: str, stop_after_batches: int | None = None) -> None:
@@ -70,7 +74,7 @@ def land_order_feed(records: DataFrame, folder: str, stop_after_batches: int | N
     as received, each delivery, with the reason. Read both tables with
     :func:`read_landed`, since files of an unfinished batch may lie beside the committed ones.
     """
-    invalid = typed_messages(records).where("reason is not null").select(
+    invalid = typed_messages(records.repartition("partition", "offset")).where("reason is not null").select(
         "topic", "partition", "offset", "timestamp", "key", "value", "reason")
     with settings(records.sparkSession, ROCKSDB):
         for name, rows in (("messages", landed_messages(records)), ("quarantine", invalid)):

@@ -38,3 +38,11 @@ def test_one_call_raises_the_alerts_of_all_its_accounts():
     later = _txns((1, 14, 501.0, 60), (2, 15, 501.0, 61))  # account 1's flag is 60 s old
     alerts = pd.concat(run((0, 0), iter([later.assign(context=False)]), kept))
     assert alerts[["txn_id", "flag_txn_id"]].values.tolist() == [[15, 11]]
+
+
+def test_first_deliveries_of_many_messages():
+    rows = [(b"x", 5, "orders", 0, 1), (b"y", 4, "orders", 0, 2), (b"x", 3, "orders", 1, 9), (b"x", 3, "orders", 0, 8)]
+    names = ["message", "arrival", "topic", "partition", "offset"]
+    batches = [pa.record_batch([pa.array(c) for c in zip(*part)], names) for part in (rows[:2], rows[2:])]
+    found = pa.Table.from_batches(landing.first_deliveries(iter(batches))).to_pylist()
+    assert [(r["message"], r["offset"]) for r in found] == [(b"x", 8), (b"y", 2)]
