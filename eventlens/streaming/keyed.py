@@ -124,27 +124,30 @@ def fraud_alert_stream(txns: DataFrame, groups: int = 1, part_s: int = PART_S,
 
 SESSIONS = ("session_key STRING, session_start BIGINT, session_end BIGINT, total BIGINT, "
             "events BIGINT, first_ts_ms BIGINT")
-# A session so far: its first and last time, the sum and number of its non-null counts, its
-# rows, and the smallest seq with that row's time.
-OPEN_SESSION = ["start", "last", "total", "numbers", "events", "first_seq", "first_ts_ms"]
+# A session so far: its device, its first and last time, the sum and number of its non-null
+# counts, its rows, and the smallest seq with that row's time.
+SESSION_NUMBERS = ["start", "last", "total", "numbers", "events", "first_seq", "first_ts_ms"]
+OPEN_SESSION = ["session_key", *SESSION_NUMBERS]
 
 
 def merged_sessions(parts: pd.DataFrame, gap_ms: int) -> pd.DataFrame:
-    """Join sessions, or single events, that lie at most ``gap_ms`` apart."""
-    parts = parts.sort_values("start", kind="stable")
-    reach = parts["last"].cummax().shift(fill_value=parts["last"].min())
-    group = (parts["start"] > reach + gap_ms).cumsum()
-    whole = parts.groupby(group).agg(
-        {"start": "min", "last": "max", "total": "sum", "numbers": "sum", "events": "sum"})
-    first = parts.assign(group=group).sort_values("first_seq").groupby("group")
-    return whole.join(first[["first_seq", "first_ts_ms"]].first())[OPEN_SESSION]
+    """Join sessions, or single events, of one device that lie at most ``gap_ms`` apart."""
+    parts = parts.assign(device=parts["session_key"].factorize()[0])
+    parts = parts.sort_values(["device", "start"], kind="stable", ignore_index=True)
+    reach = parts.groupby("device")["last"].cummax().shift(fill_value=0)
+    opens = (parts["device"].diff() != 0) | (parts["start"] > reach + gap_ms)
+    groups = parts.groupby(opens.cumsum().to_numpy())
+    whole = groups.agg({"session_key": "first", "start": "min", "last": "max", "total": "sum",
+                        "numbers": "sum", "events": "sum", "first_seq": "min"})
+    first = parts["first_ts_ms"].to_numpy()[groups["first_seq"].idxmin().to_numpy()]
+    return whole.assign(first_ts_ms=first)[OPEN_SESSION]
 
 
 class SessionSums(StatefulProcessor):
-    """Per device, the open sessions as list state; a timer closes the earliest one.
+    """Per group of devices, the open sessions as list state; a timer closes the earliest one.
 
-    Rows merge into the sessions chunk by chunk, so memory grows with the open sessions of
-    a device and not with its rows.
+    Rows merge into the sessions chunk by chunk, so memory grows with the sessions of a
+    micro-batch and not with its rows.
     """
 
     def __init__(self, gap_ms: int):
@@ -152,56 +155,63 @@ class SessionSums(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.open = handle.getListState("open", ", ".join(f"{c} BIGINT" for c in OPEN_SESSION))
+        self.open = handle.getListState(
+            "open", "session_key STRING, " + ", ".join(f"{c} BIGINT" for c in SESSION_NUMBERS))
 
-    def _close(self, key, sessions: pd.DataFrame, watermark_ms: int) -> pd.DataFrame:
-        """Keep what later rows can still reach, and return the other sessions."""
+    def _close(self, sessions: pd.DataFrame, watermark_ms: int) -> pd.DataFrame:
+        """Keep what rows after the watermark can still reach, and return the other sessions."""
         done = sessions["last"] + self.gap_ms <= watermark_ms
         still_open = sessions[~done]
         if len(still_open):
-            self.open.put([tuple(map(int, row)) for row in still_open.itertuples(index=False)])
+            self.open.put(list(zip(*(still_open[c].tolist() for c in OPEN_SESSION))))
             self.handle.registerTimer(int(still_open["last"].min()) + self.gap_ms)
         else:
             self.open.clear()
         closed = sessions[done]
         return pd.DataFrame({
-            "session_key": key[0], "session_start": closed["start"],
+            "session_key": closed["session_key"], "session_start": closed["start"],
             "session_end": closed["last"] + self.gap_ms,
             "total": closed["total"].astype("Int64").where(closed["numbers"] > 0),
             "events": closed["events"], "first_ts_ms": closed["first_ts_ms"]})
 
     def _kept(self) -> pd.DataFrame:
-        return pd.DataFrame(list(self.open.get()), columns=OPEN_SESSION, dtype="int64")
+        kept = pd.DataFrame(list(self.open.get()), columns=OPEN_SESSION)
+        return kept.astype(dict.fromkeys(SESSION_NUMBERS, "int64"))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         sessions = self._kept()
         for chunk in rows:
             chunk = chunk[~chunk["is_end"]]
             events = pd.DataFrame({
-                "start": chunk["ts_ms"], "last": chunk["ts_ms"], "total": chunk["n"].fillna(0),
-                "numbers": chunk["n"].notna(), "events": 1, "first_seq": chunk["seq"],
-                "first_ts_ms": chunk["ts_ms"]}).astype("int64")
+                "session_key": chunk["session_key"], "start": chunk["ts_ms"], "last": chunk["ts_ms"],
+                "total": chunk["n"].fillna(0), "numbers": chunk["n"].notna(), "events": 1,
+                "first_seq": chunk["seq"], "first_ts_ms": chunk["ts_ms"]}).astype(
+                    dict.fromkeys(SESSION_NUMBERS, "int64"))
             if len(events):
                 sessions = merged_sessions(pd.concat([sessions, events]), self.gap_ms)
-        yield self._close(key, sessions, timerValues.getCurrentWatermarkInMs())
+        # Later rows are younger than any row here less the gap, so most sessions are final now.
+        final_ms = int(sessions["last"].max()) - self.gap_ms if len(sessions) else 0
+        yield self._close(sessions, max(timerValues.getCurrentWatermarkInMs(), final_ms))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield self._close(key, self._kept(), timerValues.getCurrentWatermarkInMs())
+        yield self._close(self._kept(), timerValues.getCurrentWatermarkInMs())
 
     def close(self) -> None:
         pass
 
 
-def session_sum_stream(events: DataFrame, gap_ms: int) -> DataFrame:
+def session_sum_stream(events: DataFrame, gap_ms: int, groups: int = 1) -> DataFrame:
     """Sums per device and session, appended once a session is closed.
 
     A row is late when the gap after it ends at or before the largest earlier event time.
-    That is what a watermark with the gap as its delay drops.
+    That is what a watermark with the gap as its delay drops. Devices share state in so many
+    ``groups``.
     """
     ts_ms = F.when(F.col(END_COL), F.lit(END_OF_TIME_MS)).otherwise(F.col("ts_ms"))
     return (events.select("seq", "session_key", "ts_ms", "n", F.col(END_COL).alias("is_end"),
-                          F.timestamp_millis(ts_ms).alias("event_time"))
-            .withWatermark("event_time", f"{gap_ms} milliseconds").groupBy("session_key")
+                          F.timestamp_millis(ts_ms).alias("event_time"),
+                          group_of("session_key", groups).alias("devices"))
+            .withWatermark("event_time", f"{gap_ms} milliseconds").groupBy("devices")
             .transformWithStateInPandas(SessionSums(gap_ms), SESSIONS, "Append", "EventTime"))
 
 

@@ -40,6 +40,15 @@ def test_one_call_raises_the_alerts_of_all_its_accounts():
     assert alerts[["txn_id", "flag_txn_id"]].values.tolist() == [[15, 11]]
 
 
+def test_sessions_of_many_devices_merge_apart():
+    events = pd.DataFrame([("b", 10, 4), ("a", 12, 3), ("a", 9, 2), ("b", 14, 1), ("a", 16, 0)],
+                          columns=["session_key", "start", "first_seq"])
+    events = events.assign(last=events["start"], first_ts_ms=events["start"], total=1, numbers=1, events=1)
+    merged = keyed.merged_sessions(events, 3)
+    assert sorted(merged[["session_key", "start", "last", "events", "first_ts_ms"]].values.tolist()) == [
+        ["a", 9, 12, 2, 9], ["a", 16, 16, 1, 16], ["b", 10, 10, 1, 10], ["b", 14, 14, 1, 14]]
+
+
 def test_first_deliveries_of_many_messages():
     rows = [(b"x", 5, "orders", 0, 1), (b"y", 4, "orders", 0, 2), (b"x", 3, "orders", 1, 9), (b"x", 3, "orders", 0, 8)]
     names = ["message", "arrival", "topic", "partition", "offset"]
