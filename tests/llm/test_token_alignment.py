@@ -72,3 +72,13 @@ def test_stretches_skip_along_the_diagonal():
     b = np.r_[np.arange(1, 100), 101, 103, 105, np.arange(106, 200)]
     assert list(token_alignment.aligned_stretches(a, b)) == [
         (0, 99, 0, 99, True), (99, 100, 99, 102, False), (100, 194, 102, 196, True)]
+
+
+def test_known_chunks_are_not_aligned_again(files, monkeypatch):
+    tokens = token_alignment.TokenPairs(*files)
+    first = list(tokens.align(["unusual words, told twice", "told unusual"]))
+    steps = []
+    monkeypatch.setattr(token_alignment, "common_run", lambda *_: steps.append(1))
+    again = list(tokens.align(["unusual words, told twice", "told unusual"]))
+    assert not steps
+    assert [(*x[:3], x[3].tolist(), x[4]) for x in first] == [(*x[:3], x[3].tolist(), x[4]) for x in again]
