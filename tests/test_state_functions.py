@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pandas as pd
 import pyarrow as pa
 
-from eventlens.streaming import keyed, landing
+from eventlens.streaming import keyed, landing, orders
 
 
 def _txns(*rows):
@@ -55,3 +55,22 @@ def test_first_deliveries_of_many_messages():
     batches = [pa.record_batch([pa.array(c) for c in zip(*part)], names) for part in (rows[:2], rows[2:])]
     found = pa.Table.from_batches(landing.first_deliveries(iter(batches))).to_pylist()
     assert [(r["message"], r["offset"]) for r in found] == [(b"x", 8), (b"y", 2)]
+
+
+def test_only_rows_of_open_windows_wait_for_others():
+    kept = SimpleNamespace(exists=False, getCurrentWatermarkMs=lambda: 0)
+    kept.update = lambda value: vars(kept).update(get=value, exists=True)
+    kept.remove = lambda: vars(kept).update(exists=False)
+    run = orders.meeting_rows(delay_ms=60_000, size_ms=5_000)
+
+    def met(*rows):
+        """Ids that meet; the rows are made up: id, start of the window, order or detail."""
+        rows = pd.DataFrame(rows, columns=orders.WAITING_COLUMNS[:3])
+        found = pd.concat(run((0,), iter([rows.assign(**dict.fromkeys(orders.TEXTS))]), kept))
+        return found["id"].tolist()
+
+    assert met(("a", 0, True), ("a", 0, False), ("b", 0, True), ("c", 90_000, True), ("d", 100_000, False)) == ["a"]
+    assert kept.get[0] == ["c", "d"]  # the watermark will pass the others' window
+    kept.getCurrentWatermarkMs = lambda: 30_000
+    assert met(("b", 0, False), ("c", 90_000, False), ("e", 100_000, True)) == ["c"]
+    assert met(("d", 100_000, True)) == ["d"]
