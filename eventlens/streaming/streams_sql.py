@@ -69,12 +69,14 @@ FROM kept o JOIN kept d
  AND o.event_ms // 5000 = d.event_ms // 5000
 """
 
-ORDER_IDS_WITH_LATE_STREAM = "WITH " + _DETAILS + r""",
+_HOURLY_DETAILS = "WITH " + _DETAILS + r""",
 b AS (SELECT *, epoch_us("timestamp") // 3600000000 AS hb,
              (event_ms // 10000) * 10000 AS window_start FROM details),
 bm AS (SELECT hb, max(event_ms) AS m FROM b GROUP BY hb),
 wm AS (SELECT hb, max(m) OVER (ORDER BY hb ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                  - 10000 AS wm FROM bm)
+                  - 10000 AS wm FROM bm)"""
+
+ORDER_IDS_WITH_LATE_STREAM = _HOURLY_DETAILS + r"""
 SELECT order_type, window_start, window_start + 10000 AS window_end,
        list(id ORDER BY "timestamp", "partition", "offset") AS ids, count(*)::BIGINT AS n_ids
 FROM b JOIN wm USING (hb)
@@ -82,6 +84,11 @@ WHERE wm IS NULL OR wm < window_start + 20000
 GROUP BY 1, 2, 3
 """
 
+TOO_LATE_DETAILS_STREAM = _HOURLY_DETAILS + r"""
+SELECT "partition", "offset", "timestamp" AS arrival, id, create_time, order_type, order_detail
+FROM b JOIN wm USING (hb) WHERE wm >= window_start + 20000
+"""
+
 SESSION_SUMS_STREAM = r"""
 WITH b AS (SELECT *, seq // 65536 AS sb FROM session_events),
 bm AS (SELECT sb, max(ts_ms) AS m FROM b GROUP BY sb),

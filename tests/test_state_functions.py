@@ -74,3 +74,23 @@ def test_only_rows_of_open_windows_wait_for_others():
     kept.getCurrentWatermarkMs = lambda: 30_000
     assert met(("b", 0, False), ("c", 90_000, False), ("e", 100_000, True)) == ["c"]
     assert met(("d", 100_000, True)) == ["d"]
+
+
+def test_lists_are_revised_while_their_window_accepts_details():
+    kept = SimpleNamespace(exists=False, getCurrentWatermarkMs=lambda: 0)
+    kept.update = lambda value: vars(kept).update(get=value, exists=True)
+    kept.remove = lambda: vars(kept).update(exists=False)
+    run = orders.listed_ids(delay_ms=10_000, size_ms=10_000, lateness_ms=10_000)
+
+    def listed(*rows):
+        """Ids by label and window; the rows are made up: id, start of the window, arrival."""
+        rows = pd.DataFrame(rows, columns=["id", "window_start", "arrival_us"]).assign(
+            order_type="a", partition=0, offset=0, create_time="", order_detail="")
+        found = pd.concat(run((0,), iter([rows]), kept))
+        return [(r.label, r.window_start, r.ids or r.id) for r in found.itertuples()]
+
+    assert listed(("x", 0, 2), ("y", 0, 1), ("z", 90_000, 3)) == [("results", 0, ["y", "x"]), ("results", 90_000, ["z"])]
+    assert kept.get[1] == ["z"]  # the watermark will be past the other window and its lateness
+    kept.getCurrentWatermarkMs = lambda: 95 - orders.CLOCK_START_S
+    assert listed(("u", 60_000, 4), ("v", 90_000, 5), ("w", 70_000, 6)) == [
+        ("late", 60_000, "u"), ("results", 90_000, ["z", "v"]), ("results", 70_000, ["w"])]
