session_sums: shuffle each event once, without copies of its columns

Symptom: session_sums wrote 3,000 MB of shuffle per GB read on 703,079 events, and far more per event above 2 million events, where the plan changes.
Evidence: The event time went through the shuffle three times per row. Above 2 million events, two joins with the table of parts each shuffled all events again, even if no device was busy enough to be cut.
Fix: Small tables are shuffled before times are derived, into tasks of about 100,000 rows. In large ones, what a part needs from earlier parts arrives as one extra row, not by a join; parts of busy devices are half as large. Nothing new is broadcast. The lag that the card alerts share got narrower too; their cost was not measured in this form.
Effect: at 1 GB of input CPU 275 -> 235 s, shuffle 0.59 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.12 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 709 -> 580 s, shuffle 3.71 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.71 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 308 -> 270 s, shuffle 0.62 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.watermark import ROWS_PER_BUCKET, arrival_buckets
 
+# Rows that one task sorts, where no key has to be cut.
+ROWS_PER_TASK = 100_000
+
 
 def _join_on(rows: DataFrame, table: DataFrame, names: Sequence[str], how: str) -> DataFrame:
     """Join by columns of the same names, where null equals null; ``table``'s go away."""
@@ -26,19 +29,25 @@ def _join_on(rows: DataFrame, table: DataFrame, names: Sequence[str], how: str)
 
 
 def with_parts(df: DataFrame, keys: Sequence[str], time_units: Column,
-               hot_rows: int = ROWS_PER_BUCKET) -> tuple[DataFrame, bool]:
+               hot_rows: int = ROWS_PER_BUCKET,
+               part_rows: int | None = None) -> tuple[DataFrame, bool]:
     """Add ``_t``, the time, and ``_part``: -1, or the part of a hot key that a row is in.
 
-    Also tells whether any key can be hot. At most one key in ``hot_rows`` rows is, so the
-    table of hot keys is small enough for a broadcast.
+    Also tells whether any key can be hot, which takes more than ``hot_rows`` rows in all. Parts
+    have about ``part_rows`` rows or fewer, by default ``hot_rows``, and a key with more is hot.
+    At most one key in ``part_rows`` rows is, so the table of hot keys is small enough for a
+    broadcast.
     """
-    df = df.withColumn("_t", time_units)
+    part_rows = part_rows or hot_rows
     n = df.count()
     if n <= hot_rows:
-        return df.withColumn("_part", F.lit(-1)), False
-    hot = (df.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > hot_rows)
+        # Shuffled before the time is added, so that only the table's own columns move.
+        together = df.repartition(2 + n // ROWS_PER_TASK, *keys)
+        return together.withColumn("_t", time_units).withColumn("_part", F.lit(-1)), False
+    df = df.withColumn("_t", time_units)
+    hot = (df.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > part_rows)
            .select(*keys, F.lit(True).alias("_hot")))
-    parts = arrival_buckets(df, F.col("_t"), -(-n // hot_rows), out="_part")
+    parts = arrival_buckets(df, F.col("_t"), -(-n // part_rows), out="_part")
     return (_join_on(parts, F.broadcast(hot), keys, "left")
             .withColumn("_part", F.when(F.col("_hot"), F.col("_part")).otherwise(-1))
             .drop("_hot")), True
@@ -47,11 +56,13 @@ def with_parts(df: DataFrame, keys: Sequence[str], time_units: Column,
 def _with_previous(rows: DataFrame, split: bool, keys: Sequence[str], order: Sequence[Column],
                    carry: Sequence[str]) -> DataFrame:
     """Add ``_prev``, a struct of the previous row's ``carry`` columns and ``_t``."""
-    row = F.struct(*carry, "_t")
-    lagged = rows.withColumn(
-        "_prev", F.lag(row).over(Window.partitionBy(*keys, "_part").orderBy(*order)))
+    in_part = Window.partitionBy(*keys, "_part").orderBy(*order)
+    # Lagged one by one, since a struct of them would be shuffled beside the columns themselves.
+    previous = F.struct(*[F.lag(c).over(in_part).alias(c) for c in (*carry, "_t")])
+    lagged = rows.withColumn("_prev", F.when(F.lag(F.lit(True)).over(in_part), previous))
     if not split:
         return lagged
+    row = F.struct(*carry, "_t")
     last = (rows.where("_part >= 0").groupBy(*keys, "_part")
             .agg(F.max_by(row, F.struct(*order)).alias("_last")))
     before = last.select(*keys, "_part", F.lag("_last").over(
@@ -72,6 +83,33 @@ def with_previous(df: DataFrame, keys: Sequence[str], time_units: Column,
     return _with_previous(rows, split, keys, order, carry).drop("_part")
 
 
+def _opened(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], gap: int) -> DataFrame:
+    """Add ``_open``: the time of a row that opens a session in its part, else null."""
+    lagged = _with_previous(rows, False, keys, order, [])
+    previous = F.col("_prev")["_t"]
+    return lagged.withColumn("_open", F.when(
+        previous.isNull() | (F.col("_t") - previous > F.lit(gap)), F.col("_t"))).drop("_prev")
+
+
+def _handed_on(rows: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """One row per part of a hot key but its first, with what the earlier parts hand on to it.
+
+    That is the last time before the part, ``_t``, and the start of its session, ``_handed``.
+    """
+    times = rows.where("_part >= 0").select(*keys, "_part", "_t")
+    parts = _opened(times, keys, [F.col("_t")], gap).groupBy(*keys, "_part").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_open").alias("_latest"))
+    in_key = Window.partitionBy(*keys).orderBy("_part")
+    parts = parts.withColumn("_before", F.lag("_last").over(in_key))
+    # A part opens no session if its only one goes on from the part before.
+    opens = (F.col("_before").isNull() | (F.col("_latest") > F.col("_first"))
+             | (F.col("_first") - F.col("_before") > F.lit(gap)))
+    start = F.max(F.when(opens, F.col("_latest"))).over(
+        in_key.rowsBetween(Window.unboundedPreceding, -1))
+    return parts.select(*keys, "_part", F.col("_before").alias("_t"), start.alias("_handed")).where(
+        "_t is not null")
+
+
 def gap_sessions(df: DataFrame, keys: Sequence[str], time_units: Column,
                  order: Sequence[Column], gap: int, out: str = "session_start",
                  hot_rows: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -79,23 +117,23 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_units: Column,
 
     Per key, rows sorted by time form sessions: a row more than ``gap`` after the
     previous row opens a new session; rows exactly ``gap`` apart share one. A row
-    without a time has no session start.
+    without a time has no session start. ``order`` must start with the time.
+
+    What a part of a hot key needs from earlier ones comes as a row in front of its own, so
+    the table is shuffled once and not joined.
     """
-    rows, split = with_parts(df, keys, time_units, hot_rows)
-    lagged = _with_previous(rows, split, keys, order, [])
-    previous = F.col("_prev")["_t"]
-    opened = lagged.withColumn("_open", F.when(
-        previous.isNull() | (F.col("_t") - previous > F.lit(gap)), F.col("_t"))).drop("_prev")
+    # Both windows below hold the rows of a part, so parts are half as large.
+    rows, split = with_parts(df, keys, time_units, hot_rows, max(1, hot_rows // 2))
+    if split:
+        rows = rows.unionByName(_handed_on(rows, keys, gap), allowMissingColumns=True)
+        order = [F.col("_t"), *order]
+    opened = _opened(rows, keys, order, gap)
+    if split:
+        opened = opened.withColumn("_open", F.coalesce("_handed", "_open"))
     so_far = (Window.partitionBy(*keys, "_part").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     started = opened.withColumn(out, F.max("_open").over(so_far))
     if split:
-        latest = (opened.where("_part >= 0").groupBy(*keys, "_part")
-                  .agg(F.max("_open").alias("_latest")))
-        earlier = (Window.partitionBy(*keys).orderBy("_part")
-                   .rowsBetween(Window.unboundedPreceding, -1))
-        carried = latest.select(*keys, "_part", F.max("_latest").over(earlier).alias("_carried"))
-        started = (_join_on(started, carried, [*keys, "_part"], "left")
-                   .withColumn(out, F.coalesce(out, "_carried")).drop("_carried"))
+        started = started.where("_handed is null").drop("_handed")
     return (started.withColumn(out, F.when(F.col("_t").isNotNull(), F.col(out)))
             .drop("_t", "_part", "_open"))

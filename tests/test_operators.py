@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -109,6 +111,23 @@ def test_bucketed_sessions_equal_plain_sessions(spark):
         sorted(plain.select("seq", "start").collect())
 
 
+@pytest.mark.parametrize("hot_rows", [1000, 2])
+def test_sessions_of_odd_rows(spark, hot_rows):
+    rows = [(1, None, 1), (2, None, 3), (3, None, 9), (4, None, 12), (5, None, 15), (6, None, None),
+            (7, "a", 4), (7, "a", 4), (8, "a", 7), (9, "a", 10), (10, "a", 13), (11, "a", 17),
+            (12, "b", None), (13, "", 5)]
+    starts = [1, 1, 9, 9, 9, None, 4, 4, 4, 4, 4, 17, None, 5]
+
+    def labelled(some):
+        df = spark.createDataFrame(some, "seq BIGINT, k STRING, t BIGINT")
+        return gap_sessions(df, ["k"], F.col("t"), [F.col("t"), F.col("seq")], 3, "start",
+                            hot_rows=hot_rows).collect()
+
+    assert Counter(map(tuple, labelled(rows))) == Counter(
+        (*row, start) for row, start in zip(rows, starts))
+    assert labelled([]) == []
+
+
 def test_countdown_runs_deep_seeds(spark):
     seeds = spark.createDataFrame([(1, 0), (2, 1), (3, 100), (4, -3), (5, None), (6, 5000)],
                                   "seed_id BIGINT, v BIGINT")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens import jobs
+from eventlens.operators.sequences import gap_sessions
 from eventlens.plans import transactions
 from eventlens.tables import read_table
 
@@ -58,6 +61,20 @@ def test_fraud_lag_needs_one_shuffle(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 1, plan
 
 
+def test_sessions_shuffle_the_columns_of_the_table_once(spark, sf001):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.session_sums(spark, sf001).explain(mode="formatted")
+    assert re.findall(r"Exchange\nInput \[(\d+)\]", out.getvalue()) == ["4"], out.getvalue()
+
+
+def test_hot_sessions_are_not_joined_with_their_parts(spark, sf001):
+    events = read_table(spark, sf001, "session_events")
+    plan = _plan(gap_sessions(events, ["session_key"], F.col("ts_ms"), [F.col("ts_ms"), F.col("seq")],
+                              3, hot_rows=50)).split("== Physical Plan ==")[1]
+    assert "SortMergeJoin" not in plan, plan
+
+
 @pytest.mark.parametrize("job,topics", [(jobs.tumbling_type_counts, 1),
                                         (jobs.order_detail_window_join, 2),
                                         (jobs.parse_create_time, 1)])
